@@ -30,7 +30,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.functions.variant import field, first_char, is_json_null, is_object, json_type
 
 INVALID = "invalid envelope"
 
@@ -40,88 +39,58 @@ SHAPES = ("absent", "invalid", "detailed", "value_object", "value_text", "error"
 def with_decoded(df: DataFrame, text_col: str, prefix: str = "") -> DataFrame:
     """Add ``{prefix}shape``, ``{prefix}payload`` (VARIANT) and ``{prefix}error``.
 
-    The work is split over several projections so that each JSON text is
-    parsed once; Catalyst does not merge projections when that would repeat a
-    non-trivial expression.
+    The steps are one projection with lateral column aliases, which Spark
+    plans as a chain of projections: each JSON text is parsed once, and
+    Catalyst does not merge projections when that would repeat a non-trivial
+    expression.  Steps are SQL text so building the plan costs one call each.
     """
-    t = F.col(text_col)
     shape, payload, error = f"{prefix}shape", f"{prefix}payload", f"{prefix}error"
-    tmp = [f"__env_{i}" for i in range(6)]
-    v0, c0, inner, doc, val, err = tmp
-
-    df = df.withColumns({v0: F.try_parse_json(t), c0: first_char(t)})
-    # A JSON string at the top level may hold the document as text.
-    df = df.withColumn(
-        inner,
-        F.when(
-            (F.col(c0) == '"') & F.col(v0).isNotNull(),
-            F.try_variant_get(F.col(v0), "$", "string"),
-        ),
-    )
-    df = df.withColumn(
-        doc,
-        F.when((F.col(c0) == "{") & F.col(v0).isNotNull(), F.col(v0)).when(
-            first_char(F.col(inner)) == "{", F.try_parse_json(F.col(inner))
-        ),
-    )
-    df = df.withColumns(
-        {
-            val: field(F.col(doc), "$.value"),
-            err: field(F.col(doc), "$.error"),
-            "__env_so": field(F.col(doc), "$.structured_output"),
-        }
-    )
-    d, v, e, so = F.col(doc), F.col(val), F.col(err), F.col("__env_so")
-    has_value = v.isNotNull() & ~is_json_null(v)
-    value_is_obj = is_object(v)
-    value_is_text = json_type(v) == "STRING"
-    value_text = F.try_variant_get(v, "$", "string")
-    df = df.withColumn(
-        "__env_kind",
-        F.when(t.isNull(), "absent")
-        .when(d.isNull(), "invalid")
-        .when(so.isNotNull(), "detailed")
-        .when(v.isNotNull() | e.isNotNull(), F.when(~has_value, "error")
-              .when(value_is_obj, "value_object")
-              .when(value_is_text, "value_text")
-              .otherwise("invalid"))
-        .otherwise("bare"),
-    )
-    k = F.col("__env_kind")
-    df = df.withColumn(
-        "__env_vt",
-        F.when((k == "value_text") & (first_char(value_text) == "{"), F.try_parse_json(value_text)),
-    )
-    vt = F.col("__env_vt")
-    final_shape = F.when((k == "value_text") & vt.isNull(), "invalid").otherwise(k)
-    raw = field(d, "$.structured_output[0].raw_message")
-    df = df.withColumn(shape, final_shape)
-    s = F.col(shape)
-    df = df.withColumns(
-        {
-            payload: F.when(s == "detailed", F.when(~is_json_null(raw), raw))
-            .when(s == "value_object", v)
-            .when(s == "value_text", vt)
-            .when(s == "bare", d),
-            error: F.when(s == "invalid", F.lit(INVALID)).when(
-                s.isin("value_object", "value_text", "error") & e.isNotNull() & ~is_json_null(e),
-                F.try_variant_get(e, "$", "string"),
-            ),
-        }
-    )
-    df = df.drop(*tmp, "__env_so", "__env_kind", "__env_vt")
+    n = f"__env{prefix}"
+    keep = [x for x in df.columns if x not in (shape, payload, error)]
+    t = f"`{text_col}`"
+    fc = "regexp_extract({}, '^[ \\t\\r\\n]*(.)', 1)"
+    isnull = "is_variant_null({})"
+    steps = {
+        "v0": f"try_parse_json({t})",
+        "c0": fc.format(t),
+        # A JSON string at the top level may hold the document as text.
+        "inner": f"CASE WHEN {n}_c0 = '\"' AND {n}_v0 IS NOT NULL THEN try_variant_get({n}_v0, '$', 'string') END",
+        "doc": f"CASE WHEN {n}_c0 = '{{' AND {n}_v0 IS NOT NULL THEN {n}_v0 "
+               f"WHEN {fc.format(n + '_inner')} = '{{' THEN try_parse_json({n}_inner) END",
+        "val": f"try_variant_get({n}_doc, '$.value', 'variant')",
+        "err": f"try_variant_get({n}_doc, '$.error', 'variant')",
+        "so": f"try_variant_get({n}_doc, '$.structured_output', 'variant')",
+        "kind": f"CASE WHEN {t} IS NULL THEN 'absent' WHEN {n}_doc IS NULL THEN 'invalid' "
+                f"WHEN {n}_so IS NOT NULL THEN 'detailed' "
+                f"WHEN {n}_val IS NOT NULL OR {n}_err IS NOT NULL THEN CASE "
+                f"WHEN {n}_val IS NULL OR {isnull.format(n + '_val')} THEN 'error' "
+                f"WHEN try_variant_get({n}_val, '$', 'struct<>') IS NOT NULL THEN 'value_object' "
+                f"WHEN schema_of_variant({n}_val) = 'STRING' THEN 'value_text' ELSE 'invalid' END "
+                f"ELSE 'bare' END",
+        "vtext": f"CASE WHEN {n}_kind = 'value_text' THEN try_variant_get({n}_val, '$', 'string') END",
+        "vt": f"CASE WHEN {fc.format(n + '_vtext')} = '{{' THEN try_parse_json({n}_vtext) END",
+        "shape": f"CASE WHEN {n}_kind = 'value_text' AND {n}_vt IS NULL THEN 'invalid' ELSE {n}_kind END",
+        "raw": f"try_variant_get({n}_doc, '$.structured_output[0].raw_message', 'variant')",
+        "payload": f"CASE {n}_shape WHEN 'detailed' THEN CASE WHEN NOT {isnull.format(n + '_raw')} THEN {n}_raw END "
+                   f"WHEN 'value_object' THEN {n}_val WHEN 'value_text' THEN {n}_vt WHEN 'bare' THEN {n}_doc END",
+        "error": f"CASE WHEN {n}_shape = 'invalid' THEN '{INVALID}' "
+                 f"WHEN {n}_shape IN ('value_object', 'value_text', 'error') AND {n}_err IS NOT NULL "
+                 f"AND NOT {isnull.format(n + '_err')} THEN try_variant_get({n}_err, '$', 'string') END",
+    }
+    exprs = [F.expr(f"{sql} AS {n}_{name}") for name, sql in steps.items()]
     # Optimizer barrier.  Filters on decoded fields would otherwise be pushed
     # below these projections with every intermediate inlined wherever it is
     # referenced, which grows the expression exponentially and overflows
     # generated code.  Catalyst neither pushes filters through nor merges a
     # projection holding a non-deterministic expression; spark_partition_id()
     # is never negative, so the guard never changes a value.
-    env = F.when(F.spark_partition_id() >= 0, F.struct(F.col(shape), F.col(payload), F.col(error)))
-    keep = [c for c in df.columns if c not in (shape, payload, error)]
-    df = df.select(*keep, env.alias("__env"))
-    return df.select(
+    exprs.append(F.expr(
+        f"CASE WHEN spark_partition_id() >= 0 THEN named_struct('shape', {n}_shape, 'payload', {n}_payload, "
+        f"'error', {n}_error) END AS {n}"))
+    staged = df.select(*keep, *exprs)
+    return staged.select(
         *keep,
-        F.col(f"__env.{shape}").alias(shape),
-        F.col(f"__env.{payload}").alias(payload),
-        F.col(f"__env.{error}").alias(error),
+        F.col(f"{n}.shape").alias(shape),
+        F.col(f"{n}.payload").alias(payload),
+        F.col(f"{n}.error").alias(error),
     )

@@ -100,42 +100,38 @@ def first_char(text: Column) -> Column:
     return F.regexp_extract(text, r"^[ \t\r\n]*(.)", 1)
 
 
-def _cast_typed(v: Column, t: Column, kind: str) -> Column:
-    if kind == "string":
-        return F.when((t == "STRING") | (t == "BOOLEAN") | is_number_type(t), F.try_variant_get(v, "$", "string"))
-    if kind == "double":
-        return F.when(is_number_type(t), F.try_variant_get(v, "$", "double")).when(
-            t == "STRING", F.try_variant_get(v, "$", "string").try_cast("double")
-        )
-    if kind == "boolean":
-        s = F.lower(F.trim(F.try_variant_get(v, "$", "string")))
-        return F.when(t == "BOOLEAN", F.try_variant_get(v, "$", "boolean")).when(
-            (t == "STRING") & s.isin("true", "false"), s == F.lit("true")
-        )
-    if kind == "array":
-        return as_array(v)
-    raise ValueError(kind)
+_NUM_SQL = "({t} IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT', 'DOUBLE', 'FLOAT') OR startswith({t}, 'DECIMAL'))"
+
+# SQL text of each JSON-cast rule over a variant column {v} and its type name
+# {t}.  Built as text so a wide view costs one call per field to create.
+_CAST_SQL = {
+    "string": "CASE WHEN {t} IN ('STRING', 'BOOLEAN') OR " + _NUM_SQL
+              + " THEN try_variant_get({v}, '$', 'string') END",
+    "double": "CASE WHEN " + _NUM_SQL + " THEN try_variant_get({v}, '$', 'double') "
+              "WHEN {t} = 'STRING' THEN try_cast(try_variant_get({v}, '$', 'string') AS DOUBLE) END",
+    "boolean": "CASE WHEN {t} = 'BOOLEAN' THEN try_variant_get({v}, '$', 'boolean') "
+               "WHEN {t} = 'STRING' AND lower(trim(try_variant_get({v}, '$', 'string'))) IN ('true', 'false') "
+               "THEN lower(trim(try_variant_get({v}, '$', 'string'))) = 'true' END",
+    "array": "try_variant_get({v}, '$', 'array<variant>')",
+}
 
 
 def typed_fields(df, source: str, specs: list[tuple[str, str, str]], keep: list[str] | None = None):
     """Read several fields of a VARIANT column with JSON-cast rules.
 
     ``specs`` are (output name, JSON path, kind) with kind string, double,
-    boolean or array.  The path lookup, the type test and the cast run in
-    three projections so each field is looked up once and the generated code
-    stays small enough for whole-stage compilation.
+    boolean or array; paths use plain field names.  The path lookup, the type
+    test and the cast are written with lateral column aliases, which Spark
+    plans as three projections: each field is looked up once and the
+    generated code stays small enough for whole-stage compilation.
     """
-    src = F.col(source)
     keep = [c for c in (keep if keep is not None else df.columns) if c != source]
-    v = {name: f"__v_{i}" for i, (name, _, _) in enumerate(specs)}
-    t = {name: f"__t_{i}" for i, (name, _, _) in enumerate(specs)}
-    staged = df.select(*keep, *[field(src, path).alias(v[name]) for name, path, _ in specs])
-    staged = staged.select(
-        *keep, *v.values(),
-        *[json_type(F.col(v[name])).alias(t[name]) for name, _, kind in specs if kind != "array"],
-    )
-    return staged.select(
-        *keep,
-        *[_cast_typed(F.col(v[name]), F.col(t[name]) if kind != "array" else None, kind).alias(name)
-          for name, _, kind in specs],
-    )
+    exprs = []
+    for i, (name, path, kind) in enumerate(specs):
+        exprs.append(F.expr(f"try_variant_get(`{source}`, '{path}', 'variant') AS __v_{i}"))
+        if kind != "array":
+            exprs.append(F.expr(f"schema_of_variant(__v_{i}) AS __t_{i}"))
+    for i, (name, path, kind) in enumerate(specs):
+        exprs.append(F.expr(_CAST_SQL[kind].format(v=f"__v_{i}", t=f"__t_{i}") + f" AS __o_{i}"))
+    staged = df.select(*keep, *exprs)
+    return staged.select(*keep, *[F.col(f"__o_{i}").alias(name) for i, (name, _, _) in enumerate(specs)])
