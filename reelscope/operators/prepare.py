@@ -300,3 +300,53 @@ def prepare_media_uploads(files: DataFrame, landing_dir: str, tool, limit: int =
     )
     pieces = split_media(plan, landing_dir, tool, limit)
     return whole.unionByName(pieces)
+
+
+# Reference SQL (DuckDB) over media_probes.
+PLAN_CHUNKS_SQL = r"""
+WITH p AS (
+  SELECT file_path, file_size_bytes AS size, duration_s, regexp_extract(file_path, '[^/]*$') AS name,
+         CASE WHEN error IS NOT NULL THEN 'error' WHEN file_size_bytes <= 104857600 THEN 'whole'
+              WHEN duration_s IS NULL OR duration_s <= 0 THEN 'error' ELSE 'chunk' END AS status
+  FROM media_probes),
+s AS (SELECT *, CASE WHEN status = 'chunk' THEN 99614720.0 * duration_s / size END AS segment_s FROM p),
+x AS (SELECT *, unnest(CASE WHEN status = 'chunk' THEN range(0, CAST(ceil(duration_s / segment_s) AS BIGINT))
+                            ELSE [0] END) AS i FROM s)
+SELECT file_path, CAST(i AS INTEGER) AS chunk_index,
+       CASE WHEN status = 'whole' THEN name
+            WHEN status = 'chunk' THEN (CASE WHEN strpos(name, '.') > 0 THEN regexp_extract(name, '^(.*)\.[^.]*$', 1)
+                                             ELSE name END) || '_chunk_' || printf('%03d', i) || '.mp4' END AS chunk_name,
+       CASE WHEN status = 'whole' THEN 0.0 WHEN status = 'chunk' THEN i * segment_s END AS start_s,
+       CASE WHEN status = 'whole' THEN duration_s WHEN status = 'chunk' THEN least((i + 1) * segment_s, duration_s) END
+         AS end_s,
+       segment_s, status
+FROM x
+"""
+
+CHUNK_MANIFEST_SQL = "WITH plan AS (" + PLAN_CHUNKS_SQL + """)
+SELECT file_path, count(*) AS chunks, list_sort(list(chunk_name)) AS chunk_names, max(end_s) AS planned_seconds
+FROM plan WHERE status = 'chunk' GROUP BY file_path
+"""
+
+CHECK_ELIGIBILITY_SQL = r"""
+WITH p AS (
+  SELECT *, lower(CASE WHEN strpos(regexp_extract(file_path, '[^/]*$'), '.') > 0
+                       THEN regexp_extract(file_path, '\.([^./]*)$', 1) ELSE '' END) AS ext,
+         lower(audio_codec) AS codec FROM media_probes),
+k AS (SELECT *, CASE WHEN ext IN ('mp4', 'mkv', 'ogv', 'webm', 'mov', 'avi', 'm4v') THEN 'video' ELSE 'audio' END AS kind
+      FROM p),
+r AS (
+  SELECT file_path, kind, list_sort(list_filter([
+    CASE WHEN error IS NOT NULL THEN 'probe_error' END,
+    CASE WHEN file_size_bytes > 104857600 THEN 'complete_size' END,
+    CASE WHEN file_size_bytes > 734003200 THEN 'transcribe_size' END,
+    CASE WHEN duration_s IS NULL OR duration_s <= 0 OR duration_s > 7200 THEN 'duration' END,
+    CASE WHEN kind = 'video' AND ext NOT IN ('mp4', 'mkv', 'ogv', 'webm') THEN 'container' END,
+    CASE WHEN kind = 'video' AND NOT coalesce(codec IN ('flac', 'mp3', 'opus', 'vorbis') OR starts_with(codec, 'pcm_'),
+                                              false) THEN 'audio_codec' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM k)
+SELECT file_path, kind, NOT list_contains(reasons, 'probe_error') AND NOT list_contains(reasons, 'complete_size')
+         AS complete_ok,
+       len(list_filter(reasons, lambda x: x <> 'complete_size')) = 0 AS transcribe_ok, reasons
+FROM r
+"""

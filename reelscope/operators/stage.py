@@ -98,3 +98,45 @@ def stage_usage_by_folder(listing: DataFrame, changes: DataFrame) -> DataFrame:
         F.count_if(F.col("size") == 0).cast("bigint").alias("empty_files"),
         F.max("last_modified").alias("last_upload"),
     )
+
+
+# Reference SQL (DuckDB) over tables registered under their names.
+_EVENTS_SQL = """
+WITH ch AS (SELECT DISTINCT * FROM stage_changes),
+ev AS (
+  SELECT stage, relative_path, 0 AS src, last_modified AS ts, CAST(-1 AS BIGINT) AS cid, 'INSERT' AS action,
+         false AS is_update, size, last_modified, md5 FROM stage_listing
+  UNION ALL
+  SELECT stage, relative_path, 1, captured_at, change_id, action, is_update, size, last_modified, md5 FROM ch),
+lastev AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY stage, relative_path
+                                              ORDER BY src DESC, ts DESC, cid DESC) AS rn,
+                        count(*) FILTER (WHERE action = 'INSERT') OVER (PARTITION BY stage, relative_path) AS inserts
+                 FROM ev) WHERE rn = 1),
+cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY stage, relative_path
+                                              ORDER BY last_modified DESC, size DESC, md5 DESC NULLS LAST) AS rn
+                 FROM ev WHERE action = 'INSERT') WHERE rn = 1),
+live AS (
+  SELECT c.stage, c.relative_path, c.last_modified, c.size, c.md5 FROM cur c
+  JOIN lastev l ON c.stage = l.stage AND c.relative_path = l.relative_path
+  WHERE NOT (l.action = 'DELETE' AND NOT l.is_update))
+"""
+
+CATALOG_ORPHANS_SQL = _EVENTS_SQL + """
+SELECT stage, relative_path AS file_path, ts AS deleted_at, size AS last_size, inserts
+FROM lastev WHERE action = 'DELETE' AND NOT is_update
+"""
+
+DUPLICATE_CONTENT_UPLOADS_SQL = _EVENTS_SQL + """
+SELECT stage, md5, size, count(*) AS copies, list_sort(list(relative_path)) AS paths,
+       min(last_modified) AS first_seen, size * (count(*) - 1) AS wasted_bytes
+FROM live WHERE md5 IS NOT NULL GROUP BY stage, md5, size HAVING count(*) >= 2
+"""
+
+STAGE_USAGE_BY_FOLDER_SQL = _EVENTS_SQL + """
+SELECT stage, CASE WHEN strpos(relative_path, '/') > 0 THEN split_part(relative_path, '/', 1) ELSE '' END AS folder,
+       count(*) AS files, CAST(sum(size) AS BIGINT) AS total_bytes, max(size) AS largest_bytes,
+       count(*) FILTER (WHERE size = 0) AS empty_files, max(last_modified) AS last_upload
+FROM live GROUP BY ALL
+"""

@@ -106,3 +106,12 @@ def current_catalog(catalog: DataFrame, kind: str) -> DataFrame:
         F.col("b.file_size_bytes").alias("file_size_bytes"),
         F.col("b.ingested_at").alias("ingested_at"),
     )
+
+
+# Reference SQL (DuckDB) of the catalog snapshots over stage_listing.
+VIDEO_CATALOG_SQL = """
+SELECT file_url AS video_file, relative_path AS file_path, regexp_extract(relative_path, '[^/]*$') AS file_name,
+       size AS file_size_bytes, last_modified AS ingested_at
+FROM stage_listing WHERE stage = 'video'
+"""
+AUDIO_CATALOG_SQL = VIDEO_CATALOG_SQL.replace("video_file", "audio_file").replace("'video'", "'audio'")
