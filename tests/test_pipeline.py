@@ -117,7 +117,7 @@ def test_wav_probe_and_split_round_trip(spark, tmp_path):
             w.setsampwidth(2)
             w.setframerate(rate)
             w.writeframes(b"\x01\x00" * rate * seconds)
-    (src / "broken.wav").write_bytes(b"not a wav file")
+    (src / "broken.wav").write_bytes(b"not a wav file")  # deliberately corrupt, made up for the test
     files = spark.createDataFrame(
         [(str(src / n), os.path.getsize(src / n)) for n in ("long.wav", "short.wav", "broken.wav")],
         "file_path string, file_size_bytes long")

@@ -27,6 +27,7 @@ def results(spark, table, docs):
 
 
 def test_every_envelope_shape(spark):
+    # Documents, brand names and the broken texts below are made up for the test.
     doc = {"primary_brand": "Acme"}
     texts = [
         {"structured_output": [{"raw_message": doc}]},
@@ -71,6 +72,7 @@ def test_json_cast_rules(spark):
 
 
 def sentiment_docs():
+    # Brand names and sentiments are made up for the test.
     return [
         {"brands_detected": [{"brand_name": "Acme", "sentiment": "positive"},
                              {"brand_name": "Bolt", "sentiment": "negative"}]},
