@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime
 # partition coalescing and skew-join splitting), Arrow batches for the few
@@ -34,14 +34,18 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Uses the cluster's ``spark.checkpoint.dir`` when set.  Only when it is
-    unset (local runs and tests) a fresh temporary folder is made and set as
-    the checkpoint folder.
+    unset and the session runs in one local process, a fresh temporary folder
+    is made and set as the checkpoint folder; on a cluster a machine-local
+    folder would be invisible to the executors, so an unset folder is an error.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         jd = spark.sparkContext._jsc.sc().getCheckpointDir()
         d = jd.get() if jd.isDefined() else None
     if not d:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         d = tempfile.mkdtemp(prefix="reelscope-")
         spark.sparkContext.setCheckpointDir(d)
         d = spark.sparkContext._jsc.sc().getCheckpointDir().get()
@@ -52,3 +56,14 @@ def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder under the work folder."""
     base = work_dir(spark)
     return f"{base}/{name}-{os.getpid()}-{os.urandom(4).hex()}"
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write a frame once to the work folder and return it as read from there.
+
+    Cuts the lineage: later steps neither repeat the work nor depend on the
+    executors that did it.
+    """
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
