@@ -10,21 +10,22 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelscope.llm.words import slices
+
 MARK = "▁"
-# A chunk without its first marker, which the library puts itself.
-CHUNK = re.compile(" ( *[^ ]*)")
-# Distinct chunks that one task remembers before it starts a new table.
-TABLE_SIZE = 300_000
+# Texts in which a marker follows another marker or starts the text, and their further markers.
+ODD = f"^[ {MARK}]|[ {MARK}]{{2}}|{MARK}"
+FURTHER = re.compile("(?<= ) +")
 
 
 def load_model(path: str | None = None) -> bytes:
@@ -44,28 +45,34 @@ def load_model(path: str | None = None) -> bytes:
     return model
 
 
-class ChunkTable:
-    """Token ids of distinct chunks, each segmented once by the library."""
+class Segmenter:
+    """Segments the distinct chunks of a text column."""
 
     def __init__(self, model: bytes) -> None:
         self.sp = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.ids: dict[str, list[int]] = {}
 
-    def chunks(self, texts: list[str | None]) -> list[list[str]]:
-        """The chunks of each text without their first markers, all of them known to the table afterwards."""
-        found = [split_chunks(t.replace(MARK, " ")) if t else [] for t in texts]
-        if len(self.ids) > TABLE_SIZE:
-            self.ids = {}
-        new = list(set(chain.from_iterable(found)) - self.ids.keys())
-        self.ids.update(zip(new, self.sp.encode(new, num_threads=1)))
-        self.ids[""] = [self.sp.piece_to_id(MARK)]  # a marker alone, at the end of a text
-        return found
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[list[int]]]:
+        """(first chunk of each text and the end, table row of every chunk, ids by table row).
+
+        Chunks go without their first marker, which the library puts itself.
+        Empty texts must come as null.
+        """
+        odd = pc.match_substring_regex(texts, ODD).to_pylist()
+        if any(odd):
+            texts = pa.array([plain_spaces(t) if o else t for t, o in zip(texts.to_pylist(), odd)], texts.type)
+        split = pc.fill_null(pc.split_pattern(texts, " "), [])
+        table = split.flatten().dictionary_encode()
+        chunks = table.dictionary.to_pylist()
+        ids = self.sp.encode(chunks, num_threads=1)
+        if "" in chunks:  # a marker alone, at the end of a text
+            ids[chunks.index("")] = [self.sp.piece_to_id(MARK)]
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))])
+        return ends.astype(np.int64), table.indices.to_numpy(), ids
 
 
-def split_chunks(text: str) -> list[str]:
-    if text[0] == " " or "  " in text:
-        return CHUNK.findall(" " + text)
-    return text.split(" ")
+def plain_spaces(text: str) -> str:
+    """The text with one space between chunks; further markers, which the library treats alike, stay in the chunk."""
+    return FURTHER.sub(lambda m: MARK * len(m[0]), " " + text.replace(MARK, " "))[1:]
 
 
 def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -76,16 +83,20 @@ def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = ChunkTable(model)
+        segment = Segmenter(model)
         for b in batches:
-            values, ends = array("i"), [0]
-            for chunks in table.chunks(b.column(1).to_pylist()):
-                values.extend(chain.from_iterable(map(table.ids.__getitem__, chunks)))
-                ends.append(len(values))
-            ids = pa.ListArray.from_arrays(pa.array(np.array(ends, "i4")), pa.array(np.frombuffer(values, "i4")))
-            yield pa.RecordBatch.from_arrays([b.column(0), ids], names=["id", "ids"])
-
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+            for start, texts in slices(b.column(1)):
+                ends, rows, ids = segment(texts)
+                size = np.fromiter(map(len, ids), np.int64, len(ids))
+                flat = np.fromiter(chain.from_iterable(ids), np.int32, size.sum())
+                # Each chunk's ids move from their place in the table to their place in the text.
+                upto = np.concatenate([[0], np.cumsum(size[rows])])
+                shift = (np.cumsum(size) - size)[rows] - upto[:-1]
+                values = flat[np.repeat(shift, size[rows]) + np.arange(upto[-1])]
+                lists = pa.ListArray.from_arrays(pa.array(upto[ends].astype(np.int32)), pa.array(values))
+                yield pa.RecordBatch.from_arrays([b.column(0).slice(start, len(texts)), lists], names=["id", "ids"])
+
+    rows = docs.select(F.col(id_col).alias("id"), F.nullif(F.col(text_col), F.lit("")).alias("text"))
     return rows.mapInArrow(run, f"id {rows.schema[0].dataType.simpleString()}, ids array<int>")
 
 
@@ -95,8 +106,13 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sp = sentencepiece.SentencePieceProcessor(model_proto=model)
         for b in batches:
-            texts = [sp.decode(ids) if ids else "" for ids in b.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(texts, pa.string())], names=["id", "ids", "decoded"])
+            for start in range(0, len(b), 500):
+                part = b.slice(start, 500)
+                ids = part.column(1)
+                flat = ids.flatten().to_numpy().tolist()
+                ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())]).tolist()
+                texts = [sp.decode(flat[i:j]) if j > i else "" for i, j in zip(ends, ends[1:])]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=["id", "ids", "decoded"])
 
     rows = encoded.select("id", "ids")
     return rows.mapInArrow(run, f"id {rows.schema[0].dataType.simpleString()}, ids array<int>, decoded string")
@@ -106,12 +122,13 @@ def count_tokens(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
     """Number of tokens of every text: (id, n_tokens long), one row per input row; 0 for a null or empty text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = ChunkTable(model)
+        segment = Segmenter(model)
         for b in batches:
-            chunks = table.chunks(b.column(1).to_pylist())
-            sizes = {c: len(ids) for c, ids in table.ids.items()}
-            counts = [sum(map(sizes.__getitem__, c)) for c in chunks]
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(counts, pa.int64())], names=["id", "n_tokens"])
+            for start, texts in slices(b.column(1)):
+                ends, rows, ids = segment(texts)
+                upto = np.concatenate([[0], np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))[rows])])
+                counts = pa.array(np.diff(upto[ends]), pa.int64())
+                yield pa.RecordBatch.from_arrays([b.column(0).slice(start, len(texts)), counts], names=["id", "n_tokens"])
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.nullif(F.col(text_col), F.lit("")).alias("text"))
     return rows.mapInArrow(run, f"id {rows.schema[0].dataType.simpleString()}, n_tokens long")
