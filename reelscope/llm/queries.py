@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm import packing, subwords
+from reelscope.llm import packing, quality, secrets, subwords
 from reelscope.session import store
 from reelscope.sources.tables import table_path
 
@@ -30,3 +30,29 @@ def padded_batches(spark: SparkSession, root: str) -> DataFrame:
     """Length bucket and training batch of every document, with the least padding over the corpus."""
     sizes = store(subwords.count_tokens(read(spark, root, "documents"), subwords.load_model()), "sizes")
     return packing.pack(sizes).withColumnRenamed("id", "doc_id")
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Text statistics of every document and whether it is good enough to train on."""
+    trusted = read(spark, root, "labels").where("quality = 1").select(F.col("doc_id").alias("id"))
+    return quality.judge(read(spark, root, "documents"), trusted).withColumnRenamed("id", "doc_id")
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds secrets, with counts and a digest of the strong patterns' matches."""
+    found = secrets.scan(read(spark, root, "documents"))
+    kinds = F.array(*map(F.lit, secrets.KINDS))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", F.get(kinds, s["rank"]), s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["rank"] == secrets.KINDS.index(kind))).cast("long")
+
+    return found.select(
+        F.col("id").alias("doc_id"), count("assign").alias("n_assign"), count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(listed(F.filter("spans", lambda s: s["rank"] < len(secrets.STRONG))), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
