@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm import packing, quality, secrets, subwords
+from reelscope.llm import line_overlaps, near_duplicates, packing, quality, secrets, subwords
 from reelscope.session import store
 from reelscope.sources.tables import table_path
 
@@ -56,3 +56,13 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(listed(F.filter("spans", lambda s: s["rank"] < len(secrets.STRONG))), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate class of every document and which document stands for it."""
+    return near_duplicates.classes(read(spark, root, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text without the passages that an earlier document holds."""
+    return line_overlaps.remove_lines(read(spark, root, "documents")).select("doc_id", "text", "lines_removed")
