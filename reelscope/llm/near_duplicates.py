@@ -147,6 +147,23 @@ def fingerprints(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "id long, k1 long, k2 long, bands array<long>")
 
 
+def shared_shingles(texts: DataFrame) -> DataFrame:
+    """(id, size, shared) of (id, text) rows: shingles of the text, and those of them that another row has too."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for start, part in slices(b.column(1), 2 << 20):
+                row, shingle, count = counted(*shingles(part)[:2])
+                ids = b.column(0).slice(start, len(part)).take(pa.array(row))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(shingle.view(np.int64)), pa.array(count)], names=["id", "shingle", "n"])
+
+    rows = store(texts.mapInArrow(run, "id long, shingle long, n long"), "shingles")
+    alone = rows.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("texts"), F.sum("n").alias("n")).where("texts = 1")
+    own = alone.groupBy("id").agg(F.sum("n").alias("own"))
+    sizes = rows.groupBy("id").agg(F.sum("n").alias("size"))
+    return sizes.join(own, "id", "left").select("id", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("shared"))
+
+
 def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Adds the exact similarity to (a, b) rows; ``texts`` holds one (id, text) row per id."""
 
@@ -188,7 +205,7 @@ def classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     # First every text against the smallest id of its bands, then what that leaves open.
     near = store(compare(members.where("id <> center").select(F.col("center").alias("a"), F.col("id").alias("b")).distinct(), texts), "near")
     linked = near.where(F.col("similarity") >= SIMILARITY).select("a", "b")
-    rest = compare(open_pairs(members, near, connected_components(linked)), texts)
+    rest = compare(open_pairs(members, near, connected_components(linked), texts), texts)
     links = linked.union(rest.where(F.col("similarity") >= SIMILARITY).select("a", "b"))
     exact = prints.join(copies, ["k1", "k2"]).where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
     groups = connected_components(links.union(exact))
@@ -196,22 +213,31 @@ def classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     return found.select("id", F.coalesce("component", "id").alias("class_id"), F.coalesce(F.col("component") == F.col("id"), F.lit(True)).alias("kept"))
 
 
-def open_pairs(members: DataFrame, near: DataFrame, groups: DataFrame) -> DataFrame:
+def open_pairs(members: DataFrame, near: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs that share a band and may still link two groups.
 
-    One minus the similarity is a metric: two texts that are as close as the
-    threshold asks differ in their similarity to the band's center by no more
-    than the threshold leaves.  Pairs inside one group add nothing, so the
-    largest group of a band meets only the band's other members.
+    Pairs inside one group add nothing, so the largest group of a band meets
+    only the band's other members.  Two bounds, both exact, leave out the rest:
+    one minus the similarity is a metric, so that two texts close to each other
+    are about as close to the band's center; and two texts have no more in
+    common than the shingles that either shares with any text at all.
     """
     known = near.select(F.col("a").alias("center"), F.col("b").alias("id"), "similarity")
     placed = members.join(known, ["center", "id"]).join(groups, "id", "left").select(
         "band", "id", "similarity", F.coalesce("component", "id").alias("group"))
     sizes = placed.groupBy("band", "group").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("band").agg(F.max(F.struct("n", "group"))["group"].alias("largest"), F.count("*").alias("groups"))
+    largest = sizes.groupBy("band").agg(F.max_by("group", "n").alias("largest"), F.count("*").alias("groups"))
     mixed = store(placed.join(largest.where("groups > 1"), "band"), "mixed")
+    shared = shared_shingles(texts.join(mixed.select("id").distinct(), "id", "left_semi"))
+    shared = shared.where(F.col("shared") >= SIMILARITY * F.col("size"))
+    bands = mixed.groupBy("id").agg(F.collect_list("band").alias("bands"))
+    mixed = store(mixed.join(shared.join(bands, "id"), "id"), "mixed")
     a, b = mixed.where("group <> largest").alias("a"), mixed.alias("b")
     may = (F.col("a.band") == F.col("b.band")) & (F.col("a.group") != F.col("b.group"))
     may &= F.abs(F.col("a.similarity") - F.col("b.similarity")) <= 1 - SIMILARITY + 1e-9
-    ids = [F.col("a.id"), F.col("b.id")]
-    return a.join(b, may).select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b")).distinct()
+    common = F.least("a.shared", "b.shared")
+    may &= common >= SIMILARITY * (F.col("a.size") + F.col("b.size") - common)
+    # Each pair comes from the smallest band that it shares; of two texts outside the largest group, the smaller id asks.
+    may &= (F.col("b.group") == F.col("b.largest")) | (F.col("a.id") < F.col("b.id"))
+    may &= F.array_min(F.array_intersect("a.bands", "b.bands")) == F.col("a.band")
+    return a.join(b, may).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
