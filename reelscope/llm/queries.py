@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm import line_overlaps, near_duplicates, packing, quality, secrets, subwords
+from reelscope.llm import (
+    languages,
+    line_overlaps,
+    near_duplicates,
+    packing,
+    quality,
+    secrets,
+    subwords,
+    vector_duplicates,
+)
 from reelscope.session import store
 from reelscope.sources.tables import table_path
 
@@ -66,3 +75,19 @@ def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
 def passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """Every document's text without the passages that an earlier document holds."""
     return line_overlaps.remove_lines(read(spark, root, "documents")).select("doc_id", "text", "lines_removed")
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from two thirds of the labelled ones; held_out marks the others."""
+    docs = read(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = languages.learn(docs.where(~held_out), subwords.load_model())
+    found = languages.predict(docs, model)
+    return found.select(
+        F.col("id").alias("doc_id"), (F.crc32(F.col("id").cast("string")) % 3 == 1).alias("held_out"),
+        F.col("lang").alias("lang_pred"), "score")
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """Number of near-duplicates and group of every embedding."""
+    return vector_duplicates.neighbours(read(spark, root, "embeddings")).withColumnRenamed("id", "vec_id")
