@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelscope.llm import (
     languages,
+    likelihood,
     line_overlaps,
     near_duplicates,
     packing,
@@ -91,3 +92,8 @@ def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """Number of near-duplicates and group of every embedding."""
     return vector_duplicates.neighbours(read(spark, root, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def pseudo_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document's words are, each given the words around it."""
+    return likelihood.score(read(spark, root, "documents")).withColumnRenamed("id", "doc_id")
