@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelscope.session import store
+
 SPACES = " \t\n\x0b\f\r"
 FEATURES = 1 << 14
 # Trusted documents that the target distribution is counted over, at most.
@@ -24,9 +26,9 @@ MAX_REPEATED_PERCENT = 50
 
 
 def tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, text, words) of every row; a null text counts as empty."""
+    """(id, text, words, row) of every row; a null text counts as empty, row holds all columns."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.struct("*").alias("row"))
     trimmed = F.btrim("text", F.lit(SPACES))
     return rows.withColumn("words", F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
         F.split(trimmed, r"[\x20\x09-\x0D]+")))
@@ -42,7 +44,7 @@ def features(words: Column) -> Column:
 
 
 def statistics(rows: DataFrame) -> DataFrame:
-    """Adds n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words to (id, text, words) rows.
+    """Adds n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words to rows of ``tokens``.
 
     n_repeat_words counts the words inside 3-word windows that occur twice or
     more in the text, the first occurrence included.
@@ -62,7 +64,7 @@ def statistics(rows: DataFrame) -> DataFrame:
     repeated = F.filter("placed", lambda e, i: same(e, i + 1) | (F.when(i > 0, same(e, i - 1)).otherwise(False)))
     covered = F.flatten(F.transform(repeated, lambda e: F.array(e["i"], e["i"] + 1, e["i"] + 2)))
     return rows.select(
-        "id", "text", "words",
+        "id", "text", "words", "row",
         (F.size("words")).cast("long").alias("n_words"),
         (F.length(F.array_join("words", ""))).cast("long").alias("word_chars"),
         (F.regexp_count("text", F.lit("[#*$%&|<>]"))).cast("long").alias("n_symbols"),
@@ -101,6 +103,21 @@ def judge(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col:
     them in repeated windows), log_ratio (mean over the text's features, null
     without words) and kept.
     """
+    return _judged(docs, trusted, id_col, text_col, threshold).drop("row")
+
+
+def sound(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+          threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that ``judge`` keeps, with all their columns.
+
+    Rows are stored with their verdict first: the optimizer would repeat the
+    verdict's whole computation inside a filter on it.
+    """
+    verdicts = store(_judged(docs, trusted, id_col, text_col, threshold).select("row", "kept"), "verdicts")
+    return verdicts.where("kept").select(*(F.col("row")[c].alias(c) for c in docs.columns))
+
+
+def _judged(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str, threshold: float) -> DataFrame:
     rows = tokens(docs, id_col, text_col)
     ratios = log_ratios(rows, trusted)
     found = F.transform(features(F.col("words")), lambda f: F.get(ratios, f))
