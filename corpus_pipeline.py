@@ -16,11 +16,9 @@ def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def keep_sound_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that pass the quality rules; a row without doc_id goes."""
+    """Documents that pass the quality rules."""
     trusted = read(spark, root, "labels").where("quality = 1").select(F.col("doc_id").alias("id"))
-    # Stored first: the optimizer would repeat the verdict's whole computation inside a filter on it.
-    verdicts = store(quality.judge(docs, trusted).select("id", "kept"), "verdicts")
-    return only(docs, verdicts.where("kept"))
+    return quality.sound(docs, trusted)
 
 
 def drop_shared_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
