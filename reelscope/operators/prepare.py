@@ -215,7 +215,7 @@ def probe_media(files: DataFrame, tool, path_col: str = "file_path", size_col: s
                     d, c = tool.probe(_local(path))
                     rows.append((path, size, d, c, None))
                 except Exception as e:  # one file's failure is data
-                    rows.append((path, size, None, None, f"{type(e).__name__}: {e}"[:500]))
+                    rows.append((path, size, None, None, f"{type(e).__name__}: {e}"))
             yield pd.DataFrame(rows, columns=PROBED.fieldNames())
 
     return df.mapInPandas(run, PROBED)
@@ -247,7 +247,7 @@ def split_media(plan: DataFrame, out_dir: str, tool, limit: int = COMPLETION_LIM
                     for s, (f, size) in zip(segs, made):
                         rows.append((path, int(s["chunk_index"]), f, int(size), size > limit, None))
                 except Exception as e:
-                    rows.append((path, 0, None, None, None, f"{type(e).__name__}: {e}"[:500]))
+                    rows.append((path, 0, None, None, None, f"{type(e).__name__}: {e}"))
             yield pd.DataFrame(rows, columns=SPLIT.fieldNames())
 
     return grouped.mapInPandas(run, SPLIT)
@@ -281,7 +281,7 @@ def normalize_audio(probes: DataFrame, out_dir: str, tool, codec: str = "opus")
                     os.makedirs(_local(out_dir), exist_ok=True)
                     rows.append((path, tool.normalize(_local(path), _local(out_dir), codec), "encoded", None))
                 except Exception as e:
-                    rows.append((path, None, "failed", f"{type(e).__name__}: {e}"[:500]))
+                    rows.append((path, None, "failed", f"{type(e).__name__}: {e}"))
             yield pd.DataFrame(rows, columns=NORMALIZED.fieldNames())
 
     return vids.mapInPandas(run, NORMALIZED)

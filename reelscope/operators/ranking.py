@@ -4,8 +4,8 @@
 Here the rows are range-partitioned on the order and sorted inside each
 partition; a row's position is its index inside the partition plus the row
 count of the partitions before it.  Only one count per partition reaches the
-driver, and no second shuffle is needed.  Range bounds come from a seeded
-sample, so both passes over the input see the same partitions.
+driver.  Range bounds are sampled anew whenever a plan runs, so the sorted rows
+are stored with their partition and index; counts and positions come from there.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelscope.session import store
+
 
 def with_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     ranged = (
@@ -20,6 +22,7 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position") -
         .sortWithinPartitions(*order)
         .withColumns({"__pid": F.spark_partition_id(), "__mid": F.monotonically_increasing_id()})
     )
+    ranged = store(ranged, "ranked")
     counts = ranged.groupBy("__pid").count().collect()
     offsets, running = {}, 0
     for r in sorted(counts, key=lambda r: r["__pid"]):
