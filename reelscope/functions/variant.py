@@ -8,9 +8,11 @@ Spark's own variant casts are lenient (a boolean casts to 1.0, an object casts
 to its JSON text, 'yes' casts to true). The helpers here apply the stricter
 rule the reports rely on, "convert like a JSON cast":
 
-* to double from a JSON number or numeric text;
-* to boolean from true/false or the text 'true'/'false';
-* to string from a string as is, from a number or boolean as its JSON text;
+* to double from a JSON number, or from text that is one ('1.5d', 'NaN' and
+  padded text are not);
+* to boolean from true/false or exactly the text 'true'/'false';
+* to string from a string as is, from a number or boolean as its JSON text
+  (a VARIANT keeps a number's value, so 101.0 reads as '101');
 * anything else, or an absent field, gives NULL.
 """
 
@@ -56,66 +58,41 @@ def as_array(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
 
-def as_string(v: Column) -> Column:
-    t = json_type(v)
-    return F.when(
-        (t == "STRING") | (t == "BOOLEAN") | is_number_type(t),
-        F.try_variant_get(v, "$", "string"),
-    )
-
-
-def as_double(v: Column) -> Column:
-    t = json_type(v)
-    return F.when(
-        is_number_type(t), F.try_variant_get(v, "$", "double")
-    ).when(t == "STRING", F.try_variant_get(v, "$", "string").try_cast("double"))
-
-
-def as_boolean(v: Column) -> Column:
-    t = json_type(v)
-    s = F.lower(F.trim(F.try_variant_get(v, "$", "string")))
-    return F.when(t == "BOOLEAN", F.try_variant_get(v, "$", "boolean")).when(
-        (t == "STRING") & s.isin("true", "false"), s == F.lit("true")
-    )
-
-
-def get_string(v: Column, path: str) -> Column:
-    return as_string(field(v, path))
-
-
-def get_double(v: Column, path: str) -> Column:
-    return as_double(field(v, path))
-
-
-def get_boolean(v: Column, path: str) -> Column:
-    return as_boolean(field(v, path))
-
-
-def get_array(v: Column, path: str) -> Column:
-    return as_array(field(v, path))
-
-
-def first_char(text: Column) -> Column:
-    """First character after leading JSON white space."""
-    return F.regexp_extract(text, r"^[ \t\r\n]*(.)", 1)
-
-
 _NUM_SQL = "({t} IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT', 'DOUBLE', 'FLOAT') OR startswith({t}, 'DECIMAL'))"
 
+# The form of a number in JSON.
+_NUMBER_TEXT = r"'^-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?\\z'"
+
 # SQL text of each JSON-cast rule over a variant column {v} and its type name
 # {t}.  Built as text so a wide view costs one call per field to create.
 _CAST_SQL = {
     "string": "CASE WHEN {t} IN ('STRING', 'BOOLEAN') OR " + _NUM_SQL
               + " THEN try_variant_get({v}, '$', 'string') END",
     "double": "CASE WHEN " + _NUM_SQL + " THEN try_variant_get({v}, '$', 'double') "
-              "WHEN {t} = 'STRING' THEN try_cast(try_variant_get({v}, '$', 'string') AS DOUBLE) END",
+              "WHEN {t} = 'STRING' AND try_variant_get({v}, '$', 'string') RLIKE " + _NUMBER_TEXT
+              + " THEN try_cast(try_variant_get({v}, '$', 'string') AS DOUBLE) END",
     "boolean": "CASE WHEN {t} = 'BOOLEAN' THEN try_variant_get({v}, '$', 'boolean') "
-               "WHEN {t} = 'STRING' AND lower(trim(try_variant_get({v}, '$', 'string'))) IN ('true', 'false') "
-               "THEN lower(trim(try_variant_get({v}, '$', 'string'))) = 'true' END",
+               "WHEN {t} = 'STRING' AND try_variant_get({v}, '$', 'string') IN ('true', 'false') "
+               "THEN try_variant_get({v}, '$', 'string') = 'true' END",
     "array": "try_variant_get({v}, '$', 'array<variant>')",
 }
 
 
+def field_items(source: str, specs: list[tuple[str, str, str]]) -> tuple[list[str], list[str]]:
+    """SQL select items that read fields of a VARIANT column: (steps, outputs).
+
+    The outputs refer to the steps and belong in a select around theirs.
+    """
+    steps = []
+    for i, (_, path, kind) in enumerate(specs):
+        steps.append(f"try_variant_get(`{source}`, '{path}', 'variant') AS __v_{i}")
+        if kind != "array":
+            steps.append(f"schema_of_variant(__v_{i}) AS __t_{i}")
+    for i, (_, _, kind) in enumerate(specs):
+        steps.append(_CAST_SQL[kind].replace("{v}", f"__v_{i}").replace("{t}", f"__t_{i}") + f" AS __o_{i}")
+    return steps, [f"__o_{i} AS `{name}`" for i, (name, _, _) in enumerate(specs)]
+
+
 def typed_fields(df, source: str, specs: list[tuple[str, str, str]], keep: list[str] | None = None):
     """Read several fields of a VARIANT column with JSON-cast rules.
 
@@ -126,12 +103,5 @@ def typed_fields(df, source: str, specs: list[tuple[str, str, str]], keep: list[
     generated code stays small enough for whole-stage compilation.
     """
     keep = [c for c in (keep if keep is not None else df.columns) if c != source]
-    exprs = []
-    for i, (name, path, kind) in enumerate(specs):
-        exprs.append(F.expr(f"try_variant_get(`{source}`, '{path}', 'variant') AS __v_{i}"))
-        if kind != "array":
-            exprs.append(F.expr(f"schema_of_variant(__v_{i}) AS __t_{i}"))
-    for i, (name, path, kind) in enumerate(specs):
-        exprs.append(F.expr(_CAST_SQL[kind].format(v=f"__v_{i}", t=f"__t_{i}") + f" AS __o_{i}"))
-    staged = df.select(*keep, *exprs)
-    return staged.select(*keep, *[F.col(f"__o_{i}").alias(name) for i, (name, _, _) in enumerate(specs)])
+    steps, outputs = field_items(source, specs)
+    return df.select(*keep, *map(F.expr, steps)).select(*keep, *map(F.expr, outputs))

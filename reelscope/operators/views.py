@@ -16,7 +16,6 @@ from reelscope.functions.variant import typed_fields
 from reelscope.sources.tables import RESULT_TABLES
 
 
-
 def decoded(results: DataFrame, table: str) -> DataFrame:
     """Stored rows of one result table with shape, payload (VARIANT), error
     and stored_at."""
@@ -54,24 +53,54 @@ def _explode(df: DataFrame, array_col: str, alias: str) -> DataFrame:
     return df.select(*keep, F.explode(array_col).alias(alias))
 
 
+# (column, JSON path, type) of the fields that the dashboard views read.
+SENTIMENT_FIELDS = [
+    ("primary_brand", "$.primary_brand", "string"),
+    ("overall_sentiment", "$.overall_sentiment", "string"),
+    ("sentiment_confidence", "$.sentiment_confidence", "double"),
+    ("competitive_positioning", "$.competitive_positioning", "string"),
+    ("target_audience", "$.target_audience_inferred", "string"),
+    ("content_category", "$.content_category", "string"),
+    ("__items", "$.brands_detected", "array"),
+]
+
+BRAND_FIELDS = [
+    ("detected_brand", "$.brand_name", "string"),
+    ("brand_specific_sentiment", "$.sentiment", "string"),
+    ("brand_role", "$.role", "string"),
+    ("screen_time_pct", "$.screen_time_pct", "double"),
+]
+
+SAFETY_FIELDS = [
+    ("safety_rating", "$.overall_safety_rating", "string"),
+    ("harmful_detected", "$.harmful_content_detected", "boolean"),
+    ("age_rating", "$.age_rating", "string"),
+    ("moderation_action", "$.moderation_action", "string"),
+    ("violence_level", "$.moderation_categories.violence", "string"),
+    ("sexual_content_level", "$.moderation_categories.sexual_content", "string"),
+    ("hate_speech_level", "$.moderation_categories.hate_speech", "string"),
+    ("profanity_level", "$.moderation_categories.profanity", "string"),
+    ("youtube_safe", "$.platform_suitability.youtube", "boolean"),
+    ("tiktok_safe", "$.platform_suitability.tiktok", "boolean"),
+    ("instagram_safe", "$.platform_suitability.instagram", "boolean"),
+]
+
+COMPLIANCE_FIELDS = [
+    ("placement_quality", "$.brand_placement_quality", "string"),
+    ("messaging_alignment", "$.messaging_alignment", "string"),
+    ("tone_fit", "$.tone_assessment.tone_brand_fit", "string"),
+    ("disclosure_present", "$.disclosure_compliance.disclosure_present", "boolean"),
+    ("ftc_compliant", "$.disclosure_compliance.ftc_compliant", "boolean"),
+    ("brand_safety_score", "$.brand_safety_score", "double"),
+    ("approval_recommendation", "$.approval_recommendation", "string"),
+]
+
+
 def brand_sentiment_flat(results: DataFrame) -> DataFrame:
     """One row per stored sentiment result and detected brand."""
     d = decoded(results, "brand_sentiment_results").select("file_path", "file_name", "payload", "analyzed_at")
-    d = typed_fields(d, "payload", [
-        ("primary_brand", "$.primary_brand", "string"),
-        ("overall_sentiment", "$.overall_sentiment", "string"),
-        ("sentiment_confidence", "$.sentiment_confidence", "double"),
-        ("competitive_positioning", "$.competitive_positioning", "string"),
-        ("target_audience", "$.target_audience_inferred", "string"),
-        ("content_category", "$.content_category", "string"),
-        ("__items", "$.brands_detected", "array"),
-    ])
-    d = typed_fields(_explode(d, "__items", "b"), "b", [
-        ("detected_brand", "$.brand_name", "string"),
-        ("brand_specific_sentiment", "$.sentiment", "string"),
-        ("brand_role", "$.role", "string"),
-        ("screen_time_pct", "$.screen_time_pct", "double"),
-    ])
+    d = typed_fields(d, "payload", SENTIMENT_FIELDS)
+    d = typed_fields(_explode(d, "__items", "b"), "b", BRAND_FIELDS)
     return d.select(
         "file_path", "file_name", "primary_brand", "overall_sentiment", "sentiment_confidence",
         "competitive_positioning", "target_audience", "content_category", "detected_brand",
@@ -82,19 +111,7 @@ def brand_sentiment_flat(results: DataFrame) -> DataFrame:
 def content_safety_summary(results: DataFrame) -> DataFrame:
     """One typed row per stored moderation result; failed rows keep NULLs."""
     d = decoded(results, "moderation_results").select("file_path", "file_name", "payload", "analyzed_at")
-    d = typed_fields(d, "payload", [
-        ("safety_rating", "$.overall_safety_rating", "string"),
-        ("harmful_detected", "$.harmful_content_detected", "boolean"),
-        ("age_rating", "$.age_rating", "string"),
-        ("moderation_action", "$.moderation_action", "string"),
-        ("violence_level", "$.moderation_categories.violence", "string"),
-        ("sexual_content_level", "$.moderation_categories.sexual_content", "string"),
-        ("hate_speech_level", "$.moderation_categories.hate_speech", "string"),
-        ("profanity_level", "$.moderation_categories.profanity", "string"),
-        ("youtube_safe", "$.platform_suitability.youtube", "boolean"),
-        ("tiktok_safe", "$.platform_suitability.tiktok", "boolean"),
-        ("instagram_safe", "$.platform_suitability.instagram", "boolean"),
-    ])
+    d = typed_fields(d, "payload", SAFETY_FIELDS)
     return d.select(
         "file_path", "file_name", "safety_rating", "harmful_detected", "age_rating", "moderation_action",
         "violence_level", "sexual_content_level", "hate_speech_level", "profanity_level",
@@ -105,15 +122,7 @@ def content_safety_summary(results: DataFrame) -> DataFrame:
 def compliance_dashboard(results: DataFrame) -> DataFrame:
     """One typed row per stored sponsorship-compliance result."""
     d = decoded(results, "compliance_results").select("file_path", "file_name", "payload", "analyzed_at")
-    d = typed_fields(d, "payload", [
-        ("placement_quality", "$.brand_placement_quality", "string"),
-        ("messaging_alignment", "$.messaging_alignment", "string"),
-        ("tone_fit", "$.tone_assessment.tone_brand_fit", "string"),
-        ("disclosure_present", "$.disclosure_compliance.disclosure_present", "boolean"),
-        ("ftc_compliant", "$.disclosure_compliance.ftc_compliant", "boolean"),
-        ("brand_safety_score", "$.brand_safety_score", "double"),
-        ("approval_recommendation", "$.approval_recommendation", "string"),
-    ])
+    d = typed_fields(d, "payload", COMPLIANCE_FIELDS)
     return d.select(
         "file_path", "file_name", "placement_quality", "messaging_alignment", "tone_fit",
         "disclosure_present", "ftc_compliant", "brand_safety_score", "approval_recommendation", "analyzed_at",

@@ -1,77 +1,109 @@
 """Expose the result tables and the typed views to SQL.
 
-``register_views`` (re)creates temporary views from fresh reads of the table
-folder, so calling it after an append makes SQL see the new rows; the
-incremental jobs call it when asked to.  ``video_full_intelligence`` can also
-be exported as Parquet.
+Result tables and the three dashboard views are registered as SQL text over
+the table folders.  Spark resolves that text, and so lists the folder, whenever
+a view is queried: rows appended later appear without registering again.
+``brand_mentions_flat`` and ``video_full_intelligence`` show the tables as they
+were when registered; register them again after an append.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from reelscope.functions.envelope import decoding_items
+from reelscope.functions.variant import field_items
 from reelscope.operators import views
 from reelscope.operators.status import video_full_intelligence
 from reelscope.sources.catalog import current_catalog, synced_catalog
-from reelscope.sources.tables import RESULT_TABLES, read_named
+from reelscope.sources.tables import RESULT_TABLES, exists, read_named, result_schema, table_path
 
+# Dashboard view -> its table, the fields of its payload and the same view of a frame.
+DASHBOARD_VIEWS = {
+    "brand_sentiment_flat": ("brand_sentiment_results", views.SENTIMENT_FIELDS, views.brand_sentiment_flat),
+    "content_safety_summary": ("moderation_results", views.SAFETY_FIELDS, views.content_safety_summary),
+    "compliance_dashboard": ("compliance_results", views.COMPLIANCE_FIELDS, views.compliance_dashboard),
+}
 
-def register_views(spark: SparkSession, root: str) -> list[str]:
-    """Register every result table under its name plus the views
-    brand_sentiment_flat, content_safety_summary, compliance_dashboard,
-    brand_mentions_flat and video_full_intelligence."""
-    t = {n: read_named(spark, root, n) for n in RESULT_TABLES}
-    for n, df in t.items():
-        df.createOrReplaceTempView(n)
+
+def _select(source: str, keep: list[str], items: list[str]) -> str:
+    return f"SELECT {', '.join([*keep, *items])} FROM ({source})"
+
+
+def table_sql(root: str, name: str) -> str:
+    """A query of one table: the files in its folder and those of its runs."""
+    return f"SELECT * FROM parquet.`{table_path(root, name)}{{,/run-*}}`"
+
+
+def dashboard_sql(spark: SparkSession, root: str, name: str) -> str:
+    """The query of one dashboard view."""
+    table, fields, of_frame = DASHBOARD_VIEWS[name]
+    keep = ["file_path", "file_name", "analyzed_at"]
+    steps, outputs = decoding_items(RESULT_TABLES[table][0])
+    sql = _select(_select(table_sql(root, table), keep, steps), keep, outputs)
+    steps, outputs = field_items("payload", fields)
+    sql = _select(_select(sql, keep, steps), keep, outputs)
+    if fields[-1][0] == "__items":
+        keep += [column for column, _, _ in fields[:-1]]
+        sql = _select(sql, keep, ["explode(__items) AS b"])
+        steps, outputs = field_items("b", views.BRAND_FIELDS)
+        sql = _select(_select(sql, keep, steps), keep, outputs)
+    return _select(sql, of_frame(spark.createDataFrame([], result_schema(table))).columns, [])
+
+
+def _register(spark: SparkSession, name: str, sql: str) -> None:
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}")
+
+
+def _full_intelligence(spark: SparkSession, root: str) -> DataFrame:
     listing, changes = read_named(spark, root, "stage_listing"), read_named(spark, root, "stage_changes")
-    vids = current_catalog(synced_catalog(listing, changes, "video"), "video")
-    made = {
-        "brand_sentiment_flat": views.brand_sentiment_flat(t["brand_sentiment_results"]),
-        "content_safety_summary": views.content_safety_summary(t["moderation_results"]),
-        "compliance_dashboard": views.compliance_dashboard(t["compliance_results"]),
-        "brand_mentions_flat": views.brand_mentions_flat(t["audio_brand_mentions"], t["video_brand_mentions"]),
-        "video_full_intelligence": video_full_intelligence(vids, t),
-    }
-    for n, df in made.items():
-        df.createOrReplaceTempView(n)
-    return list(t) + list(made)
-
-
-def register_view(spark: SparkSession, root: str, name: str):
-    """Register one typed view (and the result tables it reads) and return it
-    as ``spark.table(name)``."""
-    def t(n: str):
-        return read_named(spark, root, n)
-
-    builders = {
-        "brand_sentiment_flat": lambda: views.brand_sentiment_flat(t("brand_sentiment_results")),
-        "content_safety_summary": lambda: views.content_safety_summary(t("moderation_results")),
-        "compliance_dashboard": lambda: views.compliance_dashboard(t("compliance_results")),
-        "video_full_intelligence": lambda: video_full_intelligence(
-            current_catalog(synced_catalog(t("stage_listing"), t("stage_changes"), "video"), "video"),
-            {n: t(n) for n in RESULT_TABLES}),
-    }
-    builders[name]().createOrReplaceTempView(name)
+    videos = current_catalog(synced_catalog(listing, changes, "video"), "video")
+    return video_full_intelligence(videos, {n: read_named(spark, root, n) for n in RESULT_TABLES})
+
+
+def register_view(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Register one view or result table and return it as ``spark.table(name)``.
+
+    A table that does not exist yet is registered as empty.
+    """
+    table = DASHBOARD_VIEWS[name][0] if name in DASHBOARD_VIEWS else name
+    if name == "video_full_intelligence":
+        _full_intelligence(spark, root).createOrReplaceTempView(name)
+    elif name == "brand_mentions_flat":
+        views.brand_mentions_flat(*(read_named(spark, root, f"{m}_brand_mentions") for m in ("audio", "video"))) \
+            .createOrReplaceTempView(name)
+    elif not exists(spark, table_path(root, table)):
+        empty = read_named(spark, root, table)
+        (DASHBOARD_VIEWS[name][2](empty) if name in DASHBOARD_VIEWS else empty).createOrReplaceTempView(name)
+    else:
+        _register(spark, name, dashboard_sql(spark, root, name) if name in DASHBOARD_VIEWS else table_sql(root, name))
     return spark.table(name)
 
 
-def brand_sentiment_flat_view(spark: SparkSession, root: str):
+def register_views(spark: SparkSession, root: str) -> list[str]:
+    """Register every result table under its name, and all typed views."""
+    names = [*RESULT_TABLES, *DASHBOARD_VIEWS, "brand_mentions_flat", "video_full_intelligence"]
+    for name in names:
+        register_view(spark, root, name)
+    return names
+
+
+def brand_sentiment_flat_view(spark: SparkSession, root: str) -> DataFrame:
     return register_view(spark, root, "brand_sentiment_flat")
 
 
-def content_safety_summary_view(spark: SparkSession, root: str):
+def content_safety_summary_view(spark: SparkSession, root: str) -> DataFrame:
     return register_view(spark, root, "content_safety_summary")
 
 
-def compliance_dashboard_view(spark: SparkSession, root: str):
+def compliance_dashboard_view(spark: SparkSession, root: str) -> DataFrame:
     return register_view(spark, root, "compliance_dashboard")
 
 
-def video_full_intelligence_view(spark: SparkSession, root: str):
+def video_full_intelligence_view(spark: SparkSession, root: str) -> DataFrame:
     return register_view(spark, root, "video_full_intelligence")
 
 
 def export_full_intelligence(spark: SparkSession, root: str, out: str) -> None:
     """Write the combined view as Parquet to ``out`` (replacing it)."""
-    register_views(spark, root)
-    spark.table("video_full_intelligence").write.mode("overwrite").parquet(out)
+    _full_intelligence(spark, root).write.mode("overwrite").parquet(out)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TS = T.TimestampType()
@@ -80,6 +81,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder, or any run in it, was written to its end."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}{{,/*}}/_SUCCESS")
+    return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(p))
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a Parquet file or a directory of run folders.
 
@@ -116,5 +123,48 @@ def append_run(df: DataFrame, table: str, run_id: str | None = None) -> str:
     return dest
 
 
+def runs_holding(stored: DataFrame, keys: DataFrame, table: str) -> list[str]:
+    """Names of the runs (or single files) of a table that hold rows with one of the keys' values."""
+    inside = rf".*/{table.rstrip('/').rsplit('/', 1)[-1]}/([^/]+)"
+    rows = stored.withColumn("_run", F.regexp_extract("_metadata.file_path", inside, 1)).join(keys, keys.columns, "left_semi")
+    return sorted(r[0] for r in rows.select("_run").distinct().collect())
+
+
+def read_runs(spark: SparkSession, table: str, runs: list[str], schema: T.StructType) -> DataFrame:
+    """Rows of some runs of a table."""
+    if not runs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*(f"{table.rstrip('/')}/{run}" for run in runs))
+
+
+def swap_runs(rows: DataFrame, table: str, runs: list[str]) -> None:
+    """Put ``rows`` in place of some runs of a table.
+
+    The rows are written whole to a hidden folder first, beside a list of the
+    runs that they replace; then the folders change places.  A swap that is cut
+    off is completed by ``finish_swaps``.  The old runs stay in the hidden folder.
+    """
+    spark, swap = rows.sparkSession, f"{table.rstrip('/')}/_swap-{new_run_id()}"
+    rows.write.parquet(f"{swap}/new")
+    spark.createDataFrame([(run,) for run in runs], "run string").coalesce(1).write.parquet(f"{swap}/replaced")
+    finish_swaps(spark, table)
+
+
+def finish_swaps(spark: SparkSession, table: str) -> None:
+    """Complete the swaps whose rows and list are written; to be called before a job reads the table."""
+    table, Path = table.rstrip("/"), spark._jvm.org.apache.hadoop.fs.Path
+    fs = Path(table).getFileSystem(spark._jsc.hadoopConfiguration())
+    for ready in fs.globStatus(Path(f"{table}/_swap-*/replaced/_SUCCESS")) or []:
+        swap = ready.getPath().getParent().getParent()
+        new = Path(swap, "new")
+        if not fs.exists(new):
+            continue
+        for r in spark.read.parquet(Path(swap, "replaced").toString()).collect():
+            if fs.exists(Path(f"{table}/{r.run}")) and not fs.rename(Path(f"{table}/{r.run}"), Path(swap, f"old-{r.run}")):
+                raise OSError(f"could not move {table}/{r.run}")
+        if not fs.rename(new, Path(f"{table}/run-{swap.getName().removeprefix('_swap-')}")):
+            raise OSError(f"could not move {new}")
+
+
 def overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)

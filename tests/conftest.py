@@ -23,3 +23,26 @@ def data_dir():
     if not d:
         pytest.skip("TEST_DATA_DIR is not set")
     return d
+
+
+@pytest.fixture
+def backend():
+    """A model client made up for the tests: fails for empty files, names one brand for all others."""
+
+    class Client:
+        def _check(self, size):
+            if not size:
+                raise ValueError("file is empty")
+
+        def complete(self, analysis, key, uri, size, prompt, schema):
+            self._check(size)
+            return {"primary_brand": "Acme"}
+
+        def transcribe(self, key, uri, size):
+            self._check(size)
+            return {"text": "Acme again."}
+
+        def complete_text(self, analysis, key, instructions, text, schema):
+            return {"brand_mentions": [{"brand_name": "Acme"}]}
+
+    return Client

@@ -1,20 +1,24 @@
 """Catalogs, incremental analyses, media preparation and streams."""
 
 import datetime as dt
-import functools
 import json
 import os
 import wave
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelscope.functions.text import brand_key, encode_path
+from reelscope.operators import analyses as A
 from reelscope.operators import prepare
-from reelscope.operators.inference import LexiconBackend
 from reelscope.plans import pipeline as P
+from reelscope.plans.sql_views import register_view
 from reelscope.session import new_folder
 from reelscope.sources.catalog import current_catalog, synced_catalog
-from reelscope.sources.tables import CHANGES, LISTING, PROBES
+from reelscope.sources.listing import scan_files
+from reelscope.sources.tables import (
+    CHANGES, LISTING, PROBES, append_run, finish_swaps, read_table, result_schema, table_path,
+)
 from reelscope.streaming import jobs as S
 
 T0 = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
@@ -56,26 +60,24 @@ def test_brand_key_folds_case_padding_and_accents(spark):
     assert keys[:3] == ["café"] * 3 and keys[3] is None and keys[4] is None
 
 
-def test_analysis_runs_once_and_stores_failures(spark):
+def test_analysis_runs_once_and_stores_failures(spark, backend):
     tables = new_folder(spark, "analysis-test")
-    lst = listing(spark, [("c/small.mp4", 10 * MIB), ("c/huge.mp4", 200 * MIB), ("c/empty.mp4", 0)])
+    lst = listing(spark, [("c/small.mp4", 10 * MIB), ("c/none.mp4", None), ("c/empty.mp4", 0)])
     cat = current_catalog(synced_catalog(lst, changes(spark, []), "video"), "video")
-    backend = functools.partial(LexiconBackend, ("Acme", "Bolt"))
     first = P.analyze(spark, "sentiment", cat, tables, backend)
     assert first.calls == 3
     rows = {r.file_path: json.loads(r.brand_sentiment_json) for r in first.rows.collect()}
     assert rows["c/small.mp4"]["error"] is None and rows["c/small.mp4"]["value"]["primary_brand"]
-    assert rows["c/huge.mp4"]["value"] is None and rows["c/huge.mp4"]["error"]
+    assert rows["c/empty.mp4"]["value"] is None and rows["c/empty.mp4"]["error"]
     assert len({r.analyzed_at for r in first.rows.collect()}) == 1
     again = P.analyze(spark, "sentiment", cat, tables, backend)
     assert again.calls == 0 and again.rows.count() == 0
 
 
-def test_mentions_only_for_usable_transcripts(spark):
+def test_mentions_only_for_usable_transcripts(spark, backend):
     tables = new_folder(spark, "mentions-test")
-    lst = listing(spark, [("c/a.mp4", MIB), ("c/b.mp4", 900 * MIB)])
+    lst = listing(spark, [("c/a.mp4", MIB), ("c/b.mp4", 0)])
     cat = current_catalog(synced_catalog(lst, changes(spark, []), "video"), "video")
-    backend = functools.partial(LexiconBackend, ("Acme",))
     t = P.transcribe(spark, "video", cat, tables, backend)
     assert t.calls == 2
     m = P.mentions(spark, "video", tables, backend)
@@ -160,3 +162,95 @@ def test_sync_stream_restart_equals_batch(spark):
     out = S.sync_catalog(spark, feed_dir=feed + "/*", **kw)
     batch = synced_catalog(lst, ch, "video", ROOT)
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_half_written_seed_is_written_again(spark):
+    work = new_folder(spark, "seed-test")
+    os.makedirs(f"{work.removeprefix('file:')}/t/video_catalog/run-seed/_temporary/0")
+    lst, ch = listing(spark, [("c/a.mp4", 1), ("c/b.mp4", 2)]), changes(spark, [(1, "c/n.mp4", 3, "INSERT", False)])
+    ch.write.parquet(f"{work}/feed")
+    out = S.sync_catalog(spark, lst, f"{work}/feed", "video", f"{work}/t", f"{work}/cp", ROOT)
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, synced_catalog(lst, ch, "video", ROOT).collect()))
+
+
+def test_analysis_stream_restarts_without_repeated_calls(spark, backend):
+    work = new_folder(spark, "video-stream-test")
+    lst = listing(spark, [("c/a.mp4", 1), ("c/b.mp4", 0)])
+    changes(spark, [(1, "c/n.mp4", 3, "INSERT", False)]).write.parquet(f"{work}/feed/1")
+    args = (spark, lst, f"{work}/feed/*", f"{work}/t", f"{work}/cp", ROOT, backend)
+    S.stream_video_analyses(*args)
+    changes(spark, [(1, "c/n.mp4", 3, "INSERT", False), (2, "c/m.mp4", 3, "INSERT", False)]).write.parquet(f"{work}/feed/2")
+    S.stream_video_analyses(*args)
+    for name in P.VIDEO_TABLES.values():
+        rows = read_table(spark, f"{work}/t/{name}", result_schema(name)).collect()
+        assert sorted(r.file_path for r in rows) == ["c/a.mp4", "c/b.mp4", "c/m.mp4", "c/n.mp4"]
+
+
+def test_interrupted_analysis_keeps_committed_answers(spark, backend, tmp_path):
+    tables, limit = new_folder(spark, "slices-test"), tmp_path / "limit"
+    limit.write_text("")
+    cat = current_catalog(synced_catalog(listing(spark, [(f"c/{i}.mp4", 1) for i in range(40)]), changes(spark, []), "video"), "video")
+
+    class Stops(backend):
+        """Ends its process in the last slice while the file is there."""
+
+        def complete(self, analysis, key, *rest):
+            if limit.exists() and key[1] in last:
+                raise SystemExit(1)
+            return super().complete(analysis, key, *rest)
+
+    split = F.pmod(F.xxhash64("file_path"), F.lit(4))
+    last = {r.file_path for r in cat.where(split == 3).collect()}
+    target = f"{tables}/results"
+    with pytest.raises(Exception):
+        A.analyze_video(spark, "sentiment", cat, target, Stops, rows_per_commit=10)
+    limit.unlink()
+    again = A.analyze_video(spark, "sentiment", cat, target, Stops, rows_per_commit=10)
+    assert {r.file_path for r in again.rows.collect()} == last and again.calls == len(last)
+
+
+def test_retry_replaces_failed_transcripts_in_place(spark, backend):
+    target = new_folder(spark, "retry-test") + "/video_transcriptions"
+    schema = result_schema("video_transcriptions")
+    good, bad = '{"value":"{\\"text\\":\\"x\\"}","error":null}', '{"value":null,"error":"no"}'
+    rows = [[("c/a.mp4", "a.mp4", good, T0), ("c/b.mp4", "b.mp4", bad, T0)], [("c/e.mp4", "e.mp4", bad, T0)], [("c/z.mp4", "z.mp4", good, T0)]]
+    for part in rows:
+        append_run(spark.createDataFrame(part, schema), target)
+    cat = current_catalog(synced_catalog(listing(spark, [("c/a.mp4", 1), ("c/b.mp4", 1), ("c/e.mp4", 0)]), changes(spark, []), "video"), "video")
+    for calls in (2, 1):  # the empty file fails again, and is tried again
+        assert A.retry_failed_transcriptions(spark, "video", cat, target, backend).calls == calls
+        found = {r.file_path: r.transcription_result for r in read_table(spark, target, schema).collect()}
+        assert read_table(spark, target, schema).count() == 4
+        assert found["c/a.mp4"] == found["c/z.mp4"] == good
+        assert "Acme" in found["c/b.mp4"] and "empty" in found["c/e.mp4"]
+
+
+def test_cut_off_swap_is_completed(spark):
+    target = new_folder(spark, "swap-test") + "/numbers"
+    old = append_run(spark.range(3), target, "old")
+    spark.range(5).write.parquet(f"{target}/_swap-x/new")
+    spark.createDataFrame([("run-old",), ("run-moved-before",)], "run string").write.parquet(f"{target}/_swap-x/replaced")
+    assert read_table(spark, target).count() == 3 and old.endswith("run-old")
+    for _ in range(2):
+        finish_swaps(spark, target)
+        assert read_table(spark, target).count() == 5
+
+
+def test_dashboard_view_shows_later_rows(spark):
+    root = new_folder(spark, "views-test")
+    row = ("c/a.mp4", "a.mp4", '{"moderation_action":"remove"}', T0)
+    rows = spark.createDataFrame([row], result_schema("moderation_results"))
+    append_run(rows, table_path(root, "moderation_results"))
+    register_view(spark, root, "content_safety_summary")
+    append_run(rows, table_path(root, "moderation_results"))
+    assert [r.moderation_action for r in spark.sql("SELECT * FROM content_safety_summary").collect()] == ["remove"] * 2
+
+
+def test_listing_holds_every_file(spark, tmp_path):
+    names = ["a.mp4", "deep/er/b.mp4", "deep/_hidden", ".dot", "deep/empty file"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("" if "empty" in name else name)
+    found = {r.relative_path: r.size for r in scan_files(spark, str(tmp_path)).collect()}
+    assert found == {name: 0 if "empty" in name else len(name) for name in names}
+    assert scan_files(spark, str(tmp_path), "*.mp4").count() == 2

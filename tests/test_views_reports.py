@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelscope.functions.contracts import CONTRACTS
+from reelscope.functions.envelope import with_decoded
+from reelscope.functions.variant import typed_fields
 from reelscope.operators import reports, validate, views
 from reelscope.sources.tables import result_schema
 
@@ -162,3 +164,20 @@ def test_usable_transcripts_gate(spark):
     u = views.usable_transcripts(results(spark, "audio_transcriptions", texts), "audio_transcriptions")
     assert sorted((r.file_path, r.text) for r in u.collect()) == [("p/000.mp4", "hi"), ("p/001.mp4", "a"),
                                                                   ("p/003.mp4", None)]
+
+
+def test_text_counts_only_as_whole_json(spark):
+    texts = {'{"a":1} xyz': "invalid", '{"a":1},5': "invalid", '{"a":1,"a":2}': "invalid", '"{\\"a\\":1} x"': "invalid",
+             '"{\\"a\\":1}"': "bare", ' {"a":1}\n': "bare", '{"value":"{} 1","error":null}': "invalid", "": "invalid"}
+    found = with_decoded(spark.createDataFrame([(t,) for t in texts], "t string"), "t").collect()
+    assert {r.t: r.shape for r in found} == texts
+
+
+def test_text_casts_only_in_its_json_form(spark):
+    doubles = {"1.5": 1.5, "-2e3": -2000.0, "1.5d": None, "NaN": None, " 1": None, "01": None, "7\n": None}
+    booleans = {"true": True, "false": False, " TRUE ": None, "yes": None}
+    rows = [(json.dumps({"x": x}), x) for x in [*doubles, *booleans]]
+    df = spark.createDataFrame(rows, "t string, x string").select("x", F.parse_json("t").alias("v"))
+    found = typed_fields(df, "v", [("d", "$.x", "double"), ("b", "$.x", "boolean")]).collect()
+    assert {r.x: r.d for r in found if r.x in doubles} == doubles
+    assert {r.x: r.b for r in found if r.x in booleans} == booleans
