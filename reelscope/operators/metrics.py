@@ -3,7 +3,7 @@ landing-to-result latency."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,20 +16,20 @@ def analysis_error_summary(envelopes: DataFrame) -> DataFrame:
     """Per (source, error text): failed rows, distinct paths, first and last
     time, and the share of that source's stored rows.
 
-    One aggregate over all rows (the NULL-error group carries the source's
-    other rows); the share's denominator is a window over that small result.
+    Failures are counted per text; the share's denominator is a plain row count
+    per source, for which nothing is decoded.
     """
-    agg = envelopes.groupBy("source", "error").agg(
+    failures = envelopes.where(F.col("error").isNotNull()).groupBy("source", "error").agg(
         F.count(F.lit(1)).alias("failed_rows"),
         F.count_distinct("file_path").alias("failed_paths"),
         F.min("stored_at").alias("first_at"),
         F.max("stored_at").alias("last_at"),
     )
-    total = F.sum("failed_rows").over(Window.partitionBy("source"))
-    return agg.withColumn("share", F.col("failed_rows") / total).where(F.col("error").isNotNull()).select(
-        "source", "error", F.col("failed_rows").cast("bigint").alias("failed_rows"),
-        F.col("failed_paths").cast("bigint").alias("failed_paths"), "first_at", "last_at",
-        F.col("share").cast("double").alias("share"),
+    # One row per result table.
+    totals = F.broadcast(envelopes.groupBy("source").agg(F.count(F.lit(1)).alias("stored_rows")))
+    return failures.join(totals, "source").select(
+        "source", "error", "failed_rows", "failed_paths", "first_at", "last_at",
+        (F.col("failed_rows") / F.col("stored_rows")).alias("share"),
     )
 
 

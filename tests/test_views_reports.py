@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelscope.functions.contracts import CONTRACTS
 from reelscope.functions.envelope import with_decoded
 from reelscope.functions.variant import typed_fields
-from reelscope.operators import reports, validate, views
+from reelscope.operators import metrics, reports, validate, views
 from reelscope.sources.tables import result_schema
 
 TS = dt.datetime(2026, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
@@ -181,3 +181,11 @@ def test_text_casts_only_in_its_json_form(spark):
     found = typed_fields(df, "v", [("d", "$.x", "double"), ("b", "$.x", "boolean")]).collect()
     assert {r.x: r.d for r in found if r.x in doubles} == doubles
     assert {r.x: r.b for r in found if r.x in booleans} == booleans
+
+
+def test_error_summary_shares_count_all_rows_of_a_source(spark):
+    later = TS + dt.timedelta(days=1)
+    rows = [("a", "p", "no", TS), ("a", "p", "no", later), ("a", "q", None, TS), ("a", "r", "late", TS), ("b", "p", None, TS)]
+    df = spark.createDataFrame(rows, "source string, file_path string, error string, stored_at timestamp")
+    found = {(r.source, r.error): (r.failed_rows, r.failed_paths, r.share) for r in metrics.analysis_error_summary(df).collect()}
+    assert found == {("a", "no"): (2, 1, 0.5), ("a", "late"): (1, 1, 0.25)}
