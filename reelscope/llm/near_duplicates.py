@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.llm.components import connected_components
@@ -28,6 +28,10 @@ SIMILARITY = 0.8
 # A pair at the threshold misses all bands with a probability of (1 - 0.8**6)**40 = 0.000005.
 BANDS, ROWS = 40, 6
 PLACES = BANDS * ROWS
+# Texts and characters of a block of texts that are compared with another block at once, about.
+BLOCK_TEXTS, BLOCK_CHARS = 1024, 2 << 20
+# Shingles that one matrix product covers.
+COLUMNS = 4096
 # Odd factors that make a hash depend on the order of its parts.
 FACTORS = np.arange(1, 2 * max(WORDS, ROWS), 2, dtype=np.uint64) * GOLD
 
@@ -112,20 +116,41 @@ def _points(row: np.ndarray, shingle: np.ndarray, count: np.ndarray, low: int, h
         np.minimum.at(found, (row * places + place)[hit], time[hit])
 
 
+def units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(row, hash) of every unit of the shingles' counts; equal units of two texts are what they have in common."""
+    row, shingle, count = counted(*shingles(texts)[:2])
+    unit = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return np.repeat(row, count), mix(np.repeat(shingle, count) + unit.astype(np.uint64) * GOLD)
+
+
 def similarity(left: pa.Array, right: pa.Array) -> np.ndarray:
     """Weighted Jaccard similarity of the texts in equal rows."""
-    keys = []
-    for texts in (left, right):
-        row, shingle, count = counted(*shingles(texts)[:2])
-        unit = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        row, shingle = np.repeat(row, count), np.repeat(shingle, count)
-        keys.append((row, mix(shingle + mix(unit.astype(np.uint64) + row.astype(np.uint64) * GOLD))))
+    keys = [(row, mix(unit + row.astype(np.uint64) * GOLD)) for row, unit in map(units, (left, right))]
     shared = np.isin(keys[0][1], keys[1][1])
     both = np.bincount(keys[0][0][shared], minlength=len(left))
     either = sum(np.bincount(r, minlength=len(left)) for r, _ in keys) - both
     return both / np.maximum(either, 1)
 
 
+def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """Weighted Jaccard similarity of every left text with every right text, by matrix products."""
+    sides = [(len(texts), *units(texts)) for texts in (left, right)]
+    common = np.intersect1d(sides[0][2], sides[1][2])
+    both = np.zeros((len(left), len(right)))
+    for start in range(0, len(common), COLUMNS):
+        part = common[start : start + COLUMNS]
+        held = []
+        for n, row, unit in sides:
+            at = np.minimum(np.searchsorted(part, unit), len(part) - 1)
+            hit = part[at] == unit
+            m = np.zeros((n, len(part)), np.float32)
+            m[row[hit], at[hit]] = 1
+            held.append(m)
+        both += held[0] @ held[1].T
+    sizes = [np.bincount(row, minlength=n) for n, row, _ in sides]
+    return both / np.maximum(sizes[0][:, None] + sizes[1] - both, 1)
+
+
 def fingerprints(texts: DataFrame) -> DataFrame:
     """(id, k1, k2, bands) of (id, text) rows with a word: sequence fingerprints and band hashes."""
 
@@ -147,23 +172,6 @@ def fingerprints(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "id long, k1 long, k2 long, bands array<long>")
 
 
-def shared_shingles(texts: DataFrame) -> DataFrame:
-    """(id, size, shared) of (id, text) rows: shingles of the text, and those of them that another row has too."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for start, part in slices(b.column(1), 2 << 20):
-                row, shingle, count = counted(*shingles(part)[:2])
-                ids = b.column(0).slice(start, len(part)).take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(shingle.view(np.int64)), pa.array(count)], names=["id", "shingle", "n"])
-
-    rows = store(texts.mapInArrow(run, "id long, shingle long, n long"), "shingles")
-    alone = rows.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("texts"), F.sum("n").alias("n")).where("texts = 1")
-    own = alone.groupBy("id").agg(F.sum("n").alias("own"))
-    sizes = rows.groupBy("id").agg(F.sum("n").alias("size"))
-    return sizes.join(own, "id", "left").select("id", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("shared"))
-
-
 def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Adds the exact similarity to (a, b) rows; ``texts`` holds one (id, text) row per id."""
 
@@ -198,46 +206,59 @@ def classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     firsts = prints.join(copies, ["k1", "k2"]).where("id = first").dropDuplicates(["id"])
     places = store(firsts.select("id", F.explode("bands").alias("band")), "bands")
     shared = places.groupBy("band").agg(F.min("id").alias("center"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = store(places.join(shared, "band"), "members")
-    involved = members.select("id").distinct()
+    pairs = places.join(shared, "band").where("id <> center").select(F.col("center").alias("a"), F.col("id").alias("b"))
+    pairs = store(pairs.distinct(), "pairs")
+    involved = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     texts = store(rows.join(involved, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text")), "texts")
 
     # First every text against the smallest id of its bands, then what that leaves open.
-    near = store(compare(members.where("id <> center").select(F.col("center").alias("a"), F.col("id").alias("b")).distinct(), texts), "near")
-    linked = near.where(F.col("similarity") >= SIMILARITY).select("a", "b")
-    rest = compare(open_pairs(members, near, connected_components(linked), texts), texts)
-    links = linked.union(rest.where(F.col("similarity") >= SIMILARITY).select("a", "b"))
+    linked = store(compare(pairs, texts).where(F.col("similarity") >= SIMILARITY).select("a", "b"), "near")
+    links = linked.union(bridges(pairs, connected_components(linked), texts))
     exact = prints.join(copies, ["k1", "k2"]).where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
     groups = connected_components(links.union(exact))
     found = rows.select("id").distinct().join(groups, "id", "left")
     return found.select("id", F.coalesce("component", "id").alias("class_id"), F.coalesce(F.col("component") == F.col("id"), F.lit(True)).alias("kept"))
 
 
-def open_pairs(members: DataFrame, near: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs that share a band and may still link two groups.
+def bridges(pairs: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) between different groups, among the texts that share a band.
 
-    Pairs inside one group add nothing, so the largest group of a band meets
-    only the band's other members.  Two bounds, both exact, leave out the rest:
-    one minus the similarity is a metric, so that two texts close to each other
-    are about as close to the band's center; and two texts have no more in
-    common than the shingles that either shares with any text at all.
+    Two texts of a band are both paired with its center, a, so that the texts
+    around each center hold all candidates.  Those outside the center's largest
+    group meet all others, block by block: rows grow with the number of blocks,
+    not of pairs.  A text's links to one group are told by one of them.
     """
-    known = near.select(F.col("a").alias("center"), F.col("b").alias("id"), "similarity")
-    placed = members.join(known, ["center", "id"]).join(groups, "id", "left").select(
-        "band", "id", "similarity", F.coalesce("component", "id").alias("group"))
-    sizes = placed.groupBy("band", "group").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("band").agg(F.max_by("group", "n").alias("largest"), F.count("*").alias("groups"))
-    mixed = store(placed.join(largest.where("groups > 1"), "band"), "mixed")
-    shared = shared_shingles(texts.join(mixed.select("id").distinct(), "id", "left_semi"))
-    shared = shared.where(F.col("shared") >= SIMILARITY * F.col("size"))
-    bands = mixed.groupBy("id").agg(F.collect_list("band").alias("bands"))
-    mixed = store(mixed.join(shared.join(bands, "id"), "id"), "mixed")
-    a, b = mixed.where("group <> largest").alias("a"), mixed.alias("b")
-    may = (F.col("a.band") == F.col("b.band")) & (F.col("a.group") != F.col("b.group"))
-    may &= F.abs(F.col("a.similarity") - F.col("b.similarity")) <= 1 - SIMILARITY + 1e-9
-    common = F.least("a.shared", "b.shared")
-    may &= common >= SIMILARITY * (F.col("a.size") + F.col("b.size") - common)
-    # Each pair comes from the smallest band that it shares; of two texts outside the largest group, the smaller id asks.
-    may &= (F.col("b.group") == F.col("b.largest")) | (F.col("a.id") < F.col("b.id"))
-    may &= F.array_min(F.array_intersect("a.bands", "b.bands")) == F.col("a.band")
-    return a.join(b, may).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
+    placed = pairs.select(F.col("a").alias("center"), F.col("b").alias("id")).join(groups, "id", "left")
+    placed = placed.join(texts.select("id", F.length("text").alias("chars")), "id")
+    placed = store(placed.select("center", "id", "chars", F.coalesce("component", "id").alias("group")), "placed")
+    sizes = placed.groupBy("center", "group").agg(F.count("*").alias("n"), F.sum("chars").alias("chars"))
+    hubs = sizes.groupBy("center").agg(
+        F.max(F.struct("n", "chars", "group")).alias("largest"), F.sum("n").alias("n"), F.sum("chars").alias("chars"), F.count("*").alias("groups"))
+
+    def blocks(n: Column, chars: Column) -> Column:
+        return F.ceil(F.greatest(n / BLOCK_TEXTS, chars / BLOCK_CHARS, F.lit(1))).cast("int")
+
+    hubs = hubs.where("groups > 1").select(
+        "center", F.col("largest.group").alias("largest"), blocks(F.col("n"), F.col("chars")).alias("all"),
+        blocks(F.col("n") - F.col("largest.n"), F.col("chars") - F.col("largest.chars")).alias("outside"))
+    placed = placed.join(hubs, "center")
+
+    def own(count: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    asking = placed.where("group <> largest").select("center", "id", "group", own("outside").alias("x"), every("all").alias("y"), F.lit(True).alias("asks"))
+    asked = placed.select("center", "id", "group", every("outside").alias("x"), own("all").alias("y"), F.lit(False).alias("asks"))
+
+    def run(block: pa.Table) -> pa.Table:
+        asks = block["asks"].to_numpy()
+        ids, group = block["id"].to_numpy(), np.unique(block["group"].to_numpy(), return_inverse=True)[1]
+        sides = [np.flatnonzero(asks), np.flatnonzero(~asks)]
+        value = similarities(*(block["text"].take(pa.array(side)).combine_chunks() for side in sides))
+        i, j = np.nonzero((value >= SIMILARITY) & (group[sides[0]][:, None] != group[sides[1]]))
+        one = np.unique(i * len(ids) + group[sides[1]][j], return_index=True)[1]
+        return pa.table({"a": ids[sides[0]][i[one]], "b": ids[sides[1]][j[one]]})
+
+    return asking.union(asked).join(texts, "id").groupBy("center", "x", "y").applyInArrow(run, "a long, b long")

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -86,6 +87,20 @@ def test_near_duplicate_classes_equal_brute_force(spark):
     assert near_duplicates.classes(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_texts_link_although_their_band_center_is_far(spark):
+    draw = random.Random(5)
+    words = prose(draw, 200).split()
+    texts = {1: prose(draw, 200), 2: " ".join(words), 3: " ".join([*words, "more"]), 4: prose(draw, 200), 5: "so it so it so it so it so"}
+    table = spark.createDataFrame([*texts.items()], "id long, text string")
+    pairs = spark.createDataFrame([(1, k) for k in (2, 3, 4, 5)], "a long, b long")
+    found = near_duplicates.bridges(pairs, spark.createDataFrame([], "id long, component long"), table)
+    assert {tuple(sorted(r)) for r in found.collect()} == {(2, 3)}
+    column = pa.array(texts.values())
+    grid = near_duplicates.similarities(column, column)
+    for i, j in itertools.product(range(5), repeat=2):
+        assert grid[i, j] == near_duplicates.similarity(column[i : i + 1], column[j : j + 1])[0]
+
+
 def test_shared_passages_leave_the_later_document(spark):
     passage = "\n".join(f"a long line number {i} that two documents share" for i in range(3))
     rows = [(1, f"first of its own\n{passage}\nend"), (2, f"second\n{passage}\nend"), (3, "end\nsecond"), *ODD]
