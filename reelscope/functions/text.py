@@ -63,6 +63,12 @@ def brand_key(name: Column) -> Column:
     return _fold_udf(name)
 
 
+@F.pandas_udf(T.StringType())
+def nfc_trim(s: pd.Series) -> pd.Series:
+    """Text without outer white space, accents composed; upper and lower case stay."""
+    return s.map(lambda x: unicodedata.normalize("NFC", x.strip()), na_action="ignore")
+
+
 def _nfc_lower(s: str | None) -> str | None:
     if s is None:
         return None

@@ -10,12 +10,13 @@ distinct counts are planned by Spark as a two-level aggregate over
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelscope.functions.text import brand_key
+from reelscope.functions.text import brand_key, nfc_trim
 from reelscope.functions.variant import typed_fields
 from reelscope.operators.views import decoded
+from reelscope.session import store
 
 
 def _with_key(df: DataFrame, name_col: str, key: str = "brand_key") -> DataFrame:
@@ -126,3 +127,48 @@ def approx_weekly_distinct_brands(flat: DataFrame, mentions_flat: DataFrame, rsd
     keys = _with_key(keys, "name")
     return keys.groupBy(week_start(F.col("ts")).alias("week_start")).agg(
         F.approx_count_distinct("brand_key", rsd=rsd).cast("bigint").alias("distinct_brands"))
+
+
+def weekly_brand_sentiment(flat: DataFrame, mentions_flat: DataFrame) -> DataFrame:
+    """Per brand key and week: appearances on screen and in speech, and the net sentiment of both.
+
+    ``net_sentiment`` is (positive - negative) / appearances; ``change`` is its
+    difference from the calendar week before, NULL if the brand has none then.
+    """
+    shown = flat.select(F.col("detected_brand").alias("name"), F.col("brand_specific_sentiment").alias("sentiment"),
+                        F.col("analyzed_at").alias("ts"), F.lit(True).alias("on_screen"))
+    spoken = mentions_flat.select(F.col("brand_name").alias("name"), "sentiment",
+                                  F.col("transcribed_at").alias("ts"), F.lit(False).alias("on_screen"))
+    weeks = _with_key(shown.unionByName(spoken), "name").groupBy("brand_key", week_start(F.col("ts")).alias("week_start")).agg(
+        F.count_if("on_screen").alias("shown"), F.count_if(~F.col("on_screen")).alias("spoken"),
+        *[F.count_if(F.col("sentiment") == v).alias(v) for v in ("positive", "negative")])
+    weeks = weeks.withColumn("net_sentiment", (F.col("positive") - F.col("negative")) / (F.col("shown") + F.col("spoken")))
+    # A brand has one row a week here, so that its window stays small.
+    before = Window.partitionBy("brand_key").orderBy("week_start")
+    follows = F.unix_seconds("week_start") - F.unix_seconds(F.lag("week_start").over(before)) == 7 * 86400
+    return weeks.withColumn("change", F.when(follows, F.col("net_sentiment") - F.lag("net_sentiment").over(before)))
+
+
+def brand_directory(flat: DataFrame, products_flat: DataFrame, mentions_flat: DataFrame) -> DataFrame:
+    """One row per brand key: its most frequent spelling, all stored variants, and the files of each source.
+
+    Spellings are compared trimmed and with composed accents; ties go to the
+    first in byte order.  An audio and a video file with one path are two files.
+    """
+    sources = [("shown", flat, "detected_brand", "analyzed_at"), ("product", products_flat, "brand", "analyzed_at"),
+               ("spoken", mentions_flat, "brand_name", "transcribed_at")]
+    parts = [df.select(F.lit(source).alias("source"), F.col("media") if source == "spoken" else F.lit("video").alias("media"),
+                       "file_path", F.col(name).alias("name"), F.col(time).alias("ts")) for source, df, name, time in sources]
+    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    files = rows.groupBy("name", "source", "media", "file_path").agg(F.count("*").alias("n"), F.min("ts").alias("ts"))
+    files = store(_with_key(files, "name"), "brand-files")
+    names = files.groupBy("brand_key", "name").agg(F.sum("n").alias("n"), F.min("ts").alias("ts")).withColumn("spelling", nfc_trim("name"))
+    spellings = names.groupBy("brand_key", "spelling").agg(
+        F.sum("n").alias("n"), F.min("ts").alias("ts"), F.collect_list("name").alias("names"))
+    named = spellings.groupBy("brand_key").agg(
+        F.min(F.struct(-F.col("n"), "spelling"))["spelling"].alias("preferred_name"),
+        F.sort_array(F.flatten(F.collect_list("names"))).alias("variants"), F.min("ts").alias("first_seen"))
+    counts = files.select("brand_key", "source", "media", "file_path").distinct().groupBy("brand_key").agg(
+        *[F.count_if(F.col("source") == s).alias(f"{s}_files") for s, *_ in sources])
+    return named.join(counts, "brand_key").select(
+        "brand_key", "preferred_name", "variants", "shown_files", "product_files", "spoken_files", "first_seen")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.operators import analyses as A
+from reelscope.plans import queries
 from reelscope.sources.catalog import build_catalog, current_catalog, synced_catalog
 from reelscope.sources.tables import catalog_schema, read_table, result_schema
 
@@ -93,3 +94,10 @@ def initial_backfill(spark: SparkSession, listing: DataFrame, changes: DataFrame
     for o in out[1:]:
         rows = rows.unionByName(o)
     return rows
+
+
+def write_brand_directory(spark: SparkSession, root: str, tables: str) -> DataFrame:
+    """Write the directory of brands in the result tables under ``root`` as a table for later joins."""
+    path = table(tables, "brand_directory")
+    queries.brand_directory(spark, root).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

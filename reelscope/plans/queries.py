@@ -216,6 +216,18 @@ def approx_weekly_distinct_brands(spark, root):
     return brands.approx_weekly_distinct_brands(brand_sentiment_flat(spark, root), brand_mentions_flat(spark, root))
 
 
+def weekly_brand_sentiment(spark, root):
+    """Rows that a replayed append stored again count once."""
+    t = Tables(spark, root)
+    names = ("brand_sentiment_results", "audio_brand_mentions", "video_brand_mentions")
+    shown, audio, video = (t[n].distinct() for n in names)
+    return brands.weekly_brand_sentiment(views.brand_sentiment_flat(shown), views.brand_mentions_flat(audio, video))
+
+
+def brand_directory(spark, root):
+    return brands.brand_directory(brand_sentiment_flat(spark, root), trend_products_flat(spark, root), brand_mentions_flat(spark, root))
+
+
 def top_emerging_trends(spark, root, k: int = 20):
     return trends.top_emerging_trends(emerging_trends_flat(spark, root), k)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelscope.functions.contracts import CONTRACTS
 from reelscope.functions.envelope import with_decoded
 from reelscope.functions.variant import typed_fields
-from reelscope.operators import metrics, reports, validate, views
+from reelscope.operators import brands, metrics, reports, validate, views
 from reelscope.sources.tables import result_schema
 
 TS = dt.datetime(2026, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
@@ -189,3 +189,25 @@ def test_error_summary_shares_count_all_rows_of_a_source(spark):
     df = spark.createDataFrame(rows, "source string, file_path string, error string, stored_at timestamp")
     found = {(r.source, r.error): (r.failed_rows, r.failed_paths, r.share) for r in metrics.analysis_error_summary(df).collect()}
     assert found == {("a", "no"): (2, 1, 0.5), ("a", "late"): (1, 1, 0.25)}
+
+
+def brand_frames(spark):
+    # Brands, paths and sentiments are made up for the test.
+    week = dt.timedelta(days=7)
+    shown = [("a", "Caf\u00e9", "positive", TS), ("a", " cafe\u0301", "negative", TS), ("b", "CAF\u00c9", "positive", TS + week), ("b", " ", "positive", TS)]
+    spoken = [("audio", "a", "Caf\u00e9", None, TS), ("video", "a", "caf\u00e9", "negative", TS + 3 * week), ("video", "a", None, "positive", TS)]
+    return (spark.createDataFrame(shown, "file_path string, detected_brand string, brand_specific_sentiment string, analyzed_at timestamp"),
+            spark.createDataFrame([("a", "Bolt", TS)], "file_path string, brand string, analyzed_at timestamp"),
+            spark.createDataFrame(spoken, "media string, file_path string, brand_name string, sentiment string, transcribed_at timestamp"))
+
+
+def test_weekly_sentiment_changes_only_from_the_week_before(spark):
+    shown, _, spoken = brand_frames(spark)
+    found = brands.weekly_brand_sentiment(shown, spoken).orderBy("week_start").collect()
+    assert [tuple(r)[2:] for r in found] == [(2, 1, 1, 1, 0.0, None), (1, 0, 1, 0, 1.0, 1.0), (0, 1, 0, 1, -1.0, None)]
+
+
+def test_brand_directory_keeps_every_variant(spark):
+    bolt, cafe = brands.brand_directory(*brand_frames(spark)).orderBy("brand_key").collect()
+    assert tuple(bolt)[:6] == ("bolt", "Bolt", ["Bolt"], 0, 1, 0)
+    assert tuple(cafe)[:6] == ("caf\u00e9", "Caf\u00e9", [" cafe\u0301", "CAF\u00c9", "Caf\u00e9", "caf\u00e9"], 2, 0, 2)
