@@ -109,3 +109,9 @@ def with_decoded(df: DataFrame, text_col: str, prefix: str = "") -> DataFrame:
     keep = [x for x in df.columns if x not in (f"{prefix}shape", f"{prefix}payload", f"{prefix}error")]
     steps, outputs = decoding_items(text_col, prefix)
     return df.select(*keep, *map(F.expr, steps)).select(*keep, *map(F.expr, outputs))
+
+
+def with_document(df: DataFrame, text_col: str) -> DataFrame:
+    """Add ``document``: the stored JSON object itself (VARIANT), envelope included; NULL where there is none."""
+    steps, _ = decoding_items(text_col)
+    return df.select(*df.columns, *map(F.expr, steps)).select(*df.columns, F.col("__env_doc").alias("document"))

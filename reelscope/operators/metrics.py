@@ -3,9 +3,14 @@ landing-to-result latency."""
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelscope.functions.envelope import with_document
+from reelscope.sources.tables import RESULT_TABLES
+
 
 def utc_day(ts) -> F.Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
@@ -66,3 +71,26 @@ def analysis_latency_percentiles(catalog: DataFrame, results: dict[str, tuple[Da
         "analysis", "rows", F.col("q")[0].alias("p50_s"), F.col("q")[1].alias("p90_s"),
         F.col("q")[2].alias("p99_s"), "max_s",
     )
+
+
+def model_token_usage(tables: dict[str, DataFrame]) -> DataFrame:
+    """Tokens that stored model calls consumed, per result table, UTC day and model.
+
+    Equal rows stem from one call.  A call is metered if it tells both token
+    numbers, as JSON integers from 0 up; nothing is estimated for the others.
+    """
+    def field(path: str, kind: str) -> str:
+        value = f"try_variant_get(document, '{path}', 'variant')"
+        return f"CASE WHEN schema_of_variant({value}) = '{kind.upper()}' THEN try_variant_get(document, '{path}', '{kind}') END"
+
+    parts = []
+    for name, df in tables.items():
+        json_col, time_col = RESULT_TABLES[name]
+        calls = with_document(df.distinct().select(json_col, time_col), json_col)
+        parts.append(calls.select(
+            F.lit(name).alias("source"), utc_day(F.col(time_col)).alias("day"), F.expr(field("$.model", "string")).alias("model"),
+            *[F.expr(field(f"$.usage.{c}", "bigint")).alias(c) for c in ("prompt_tokens", "completion_tokens")]))
+    metered = (F.col("prompt_tokens") >= 0) & (F.col("completion_tokens") >= 0)
+    return functools.reduce(DataFrame.unionByName, parts).groupBy("source", "day", "model").agg(
+        F.count("*").alias("calls"), F.count_if(metered).alias("metered_calls"),
+        *[F.coalesce(F.sum(F.when(metered, F.col(c))), F.lit(0)).cast("bigint").alias(c) for c in ("prompt_tokens", "completion_tokens")])

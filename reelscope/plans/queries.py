@@ -248,6 +248,11 @@ def daily_analysis_throughput(spark, root):
     return metrics.daily_analysis_throughput(decode_result_envelopes(spark, root))
 
 
+def model_token_usage(spark, root):
+    return metrics.model_token_usage(Tables(spark, root).results(
+        "brand_sentiment_results", "product_trend_results", "compliance_results", "moderation_results"))
+
+
 def analysis_latency_percentiles(spark, root):
     t = Tables(spark, root)
     res = {a: (t[tab], "transcribed_at" if a == "transcript" else "analyzed_at")

@@ -211,3 +211,15 @@ def test_brand_directory_keeps_every_variant(spark):
     bolt, cafe = brands.brand_directory(*brand_frames(spark)).orderBy("brand_key").collect()
     assert tuple(bolt)[:6] == ("bolt", "Bolt", ["Bolt"], 0, 1, 0)
     assert tuple(cafe)[:6] == ("caf\u00e9", "Caf\u00e9", [" cafe\u0301", "CAF\u00c9", "Caf\u00e9", "caf\u00e9"], 2, 0, 2)
+
+
+def test_token_usage_counts_each_call_once(spark):
+    # Models and token numbers are made up for the test.
+    def call(prompt, completion, model="m"):
+        return {"model": model, "usage": {"prompt_tokens": prompt, "completion_tokens": completion}}
+
+    docs = [call(5, 7), json.dumps(json.dumps(call(1, 0))), call(5, "7"), call(-1, 2), call(1.5, 2), call(3, None), call(4, 4, 9), None, "{no"]
+    df = results(spark, "moderation_results", docs)
+    found = metrics.model_token_usage({"moderation_results": df.union(df)}).collect()
+    assert {tuple(r) for r in found} == {
+        ("moderation_results", TS.date(), "m", 6, 2, 6, 7), ("moderation_results", TS.date(), None, 3, 1, 4, 4)}
