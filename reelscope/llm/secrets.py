@@ -26,14 +26,14 @@ WEAK = [
     ("account", "identifier",
      rf"""(?i)\b(user(?:_?name)?|login|account|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?({VALUE}+)""", 2, 3),
     ("key", "secret",
-     rf"(?<!{VALUE})(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])[A-Za-z0-9+/]+=*", 0, 32),
+     r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])[A-Za-z0-9+/]+=*", 0, 32),
     ("endpoint", "endpoint",
      r"""(?i)\b(?:https?|ftp|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+""", 0, 10),
 ]
 KINDS = [k for k, *_ in STRONG + WEAK]
 ROLES = {k: role for k, role, *_ in STRONG + WEAK}
-# The role that must be near for a weak candidate to count.
-PARTNER = {"identifier": "secret", "secret": "identifier", "endpoint": "secret"}
+# The roles of which one must be near for a weak candidate to count.
+PARTNERS = {"identifier": ["secret"], "secret": ["identifier", "endpoint"], "endpoint": ["secret"]}
 # Code points between the starts of parts that belong together, at most.
 SCOPE = 400
 SPAN = "struct<start:int,rank:int,end:int>"
@@ -96,12 +96,12 @@ def link(found: DataFrame) -> DataFrame:
     scope = F.floor(F.col("span.start") / SCOPE)
     parts = found.select("key", F.explode(F.concat("strong", "weak")).alias("span")).select(
         "key", "span", role.alias("role"), scope.alias("scope"))
-    partner = F.get(F.array(*(F.lit(PARTNER[ROLES[k]]) for k in KINDS)), F.col("span.rank"))
+    partners = F.get(F.array(*(F.array(*map(F.lit, PARTNERS[ROLES[k]])) for k in KINDS)), F.col("span.rank"))
     strong = F.expr("exists(strong, s -> s.start < span.end and span.start < s.end)")
     # A weak candidate inside a strong span is reported already.
     asking = found.select("key", "strong", F.explode("weak").alias("span")).where(~strong).select(
         "key", "span", scope.alias("own"), F.explode(F.array(scope - 1, scope, scope + 1)).alias("scope"))
-    asking = asking.withColumn("role", partner)
+    asking = asking.withColumn("role", F.explode(partners))
     other = parts.select("key", "scope", "role", F.col("span").alias("other"))
     near = (F.abs(F.col("a.span.start") - F.col("b.other.start")) <= SCOPE) & (F.col("a.span.start") != F.col("b.other.start"))
     same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("key", "scope", "role")]

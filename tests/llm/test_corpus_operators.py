@@ -174,6 +174,17 @@ def test_weak_credentials_count_only_together(spark):
     assert texts[3] == 'é [secret]"' and texts[2] == rows[1][1] and texts[900] is None
 
 
+def test_keys_count_after_an_equals_sign_and_beside_an_endpoint(spark):
+    # Made-up credentials.
+    key = "aB3" + "xY7z" * 9 + "q"
+    rows = [(1, f"AWS_ACCESS_KEY_ID=AKIA{'Z9' * 8}\nAWS_SECRET_ACCESS_KEY={key}"), (2, f"{key} for https://host.test/v1"), (3, f"KEY={key}")]
+    table = spark.createDataFrame(rows, SCHEMA)
+    found = secrets.scan(table)
+    assert {r.id: [secrets.KINDS[s.rank] for s in r.spans] for r in found.collect()} == {1: ["access", "key"], 2: ["key", "endpoint"], 3: []}
+    texts = {r.doc_id: r.text for r in secrets.redact(table, found).collect()}
+    assert texts[1] == "AWS_ACCESS_KEY_ID=[secret]\nAWS_SECRET_ACCESS_KEY=[secret]" and texts[2] == "[secret] for [secret]"
+
+
 def test_licences_come_from_notices_or_the_nearest_directory(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/COPYING", "Licensed under the Apache License, Version 2.0."),
             ("a/x.py", "code"), ("a/b/c/y.py", None), ("z.py", "a licence of no kind"), ("a/w.py", "# Licensed under CC BY-NC 4.0."), (None, "x")]
