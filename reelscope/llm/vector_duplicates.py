@@ -1,8 +1,8 @@
 """Near-duplicate embeddings: rotated binary codes find and estimate, exact products decide.
 
-Random rotations turn a unit vector into sign bits.  Bands of these bits bring
-close vectors together.  With the stored correction factor of a code, its
-product with another rotated vector estimates the cosine without bias; pairs
+Signs along random directions, drawn anew for every band, bring close vectors
+together.  Random rotations turn a unit vector into a code of sign bits.  With
+the stored correction factor of a code, its product with another rotated vector estimates the cosine without bias; pairs
 whose confidence bound stays below the threshold are dropped, all others are
 computed exactly in double precision.
 """
@@ -38,6 +38,23 @@ def rotations(size: int) -> np.ndarray:
     return np.concatenate([np.linalg.qr(draw.standard_normal((size, size)))[0] for _ in range(-(-BITS // size))])
 
 
+def band_sizes(count: int, similarity: float = SIMILARITY) -> tuple[int, int]:
+    """Bits of a band and number of bands for a table of ``count`` vectors.
+
+    A band's bits grow with the table, so that unlike vectors seldom meet; the
+    number of bands keeps the share of missed pairs below MISS.
+    """
+    width = max(8, math.ceil(math.log2(count + 1)) + 2)
+    agree = (1 - math.acos(similarity) / math.pi) ** width
+    return width, math.ceil(math.log(MISS) / math.log(1 - agree))
+
+
+@functools.lru_cache(maxsize=8)
+def directions(size: int, width: int, bands: int) -> np.ndarray:
+    """Independent random directions, (bands, size, width): shared ones would make bands miss the same pairs."""
+    return np.random.default_rng((size, width)).standard_normal((bands, size, width))
+
+
 def matrix(column: pa.Array) -> np.ndarray:
     """Unit vectors of a list column whose rows have equal lengths."""
     flat = column.flatten().to_numpy(zero_copy_only=False).astype(float)
@@ -65,11 +82,9 @@ def encode(vectors: DataFrame, width: int, bands: int) -> DataFrame:
                 turned = x @ rotations(size).T
                 bits = turned > 0
                 factors = np.abs(turned).reshape(len(x), -1, size).sum(axis=2) / math.sqrt(size)
-                draw = np.random.default_rng(size)
                 keys = np.zeros((len(x), bands), np.uint64)
-                for k in range(bands):
-                    pick = draw.choice(bits.shape[1], min(width, bits.shape[1]), replace=False)
-                    keys[:, k] = bits[:, pick] @ (1 << np.arange(len(pick), dtype=np.uint64))
+                for k, drawn in enumerate(directions(size, width, bands)):
+                    keys[:, k] = (x @ drawn > 0) @ (1 << np.arange(width, dtype=np.uint64))
                 keys = mix(mix(keys + GOLD) + np.arange(bands, dtype=np.uint64) * GOLD + np.uint64(size << 32)).view(np.int64)
                 yield pa.RecordBatch.from_arrays([
                     *part.columns, pa.array([r.tobytes() for r in np.packbits(bits, axis=1)], pa.binary()),
@@ -134,9 +149,7 @@ def neighbours(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embe
     groups = store(sound.groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "vectors")
     # Of different vectors with one smallest id, which only repeated ids bring about, each gets a number of its own.
     groups = store(groups.withColumn("number", F.xxhash64("first", "vector")), "vectors")
-    width = max(8, math.ceil(math.log2(groups.count() + 1)) + 2)
-    agree = (1 - math.acos(similarity) / math.pi) ** width
-    coded = store(encode(groups.select(F.col("number").alias("id"), "vector"), width, math.ceil(math.log(MISS) / math.log(1 - agree))), "codes")
+    coded = store(encode(groups.select(F.col("number").alias("id"), "vector"), *band_sizes(groups.count(), similarity)), "codes")
     places = coded.select("id", F.explode("bands").alias("band"))
     a, b = (places.withColumnRenamed("id", x) for x in "ab")
     pairs = a.join(b, "band").where("a < b").select("a", "b").distinct()

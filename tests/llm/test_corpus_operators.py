@@ -126,6 +126,21 @@ def test_links_of_vectors_equal_brute_force(spark):
     assert all(found[200 + i].n_links == 0 and found[200 + i].kept for i in range(6))
 
 
+def test_close_vectors_share_a_band_with_the_settings_of_a_large_table(spark):
+    draw = np.random.default_rng(7)
+    a, b = draw.standard_normal((2, 4000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b = 0.95 * a + (1 - 0.95**2) ** 0.5 * b / np.linalg.norm(b, axis=1, keepdims=True)
+    width, bands = vector_duplicates.band_sizes(10_000_000)
+    assert (width, bands) == (26, 214)
+    column = pa.array([*a, *b], pa.list_(pa.float64()))
+    table = spark.createDataFrame(pa.table({"id": np.arange(8000), "vector": column}))
+    found = vector_duplicates.encode(table, width, bands).select("id", "bands").toArrow().sort_by("id")
+    keys = found["bands"].combine_chunks().flatten().to_numpy().reshape(2, 4000, bands)
+    assert (keys[0] == keys[1]).any(axis=1).all()
+
+
 def test_languages_of_held_out_texts(spark, model):
     draw = random.Random(4)
     words = {"xx": ["blor", "tag", "min"], "yy": ["ösa", "vik", "lju"]}
