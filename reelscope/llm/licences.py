@@ -1,6 +1,8 @@
-"""Licence of every file: its own notices by TF-IDF cosine, else that of the nearest directory above.
+"""Licence of every file: its own notices, else that of the nearest directory above.
 
-Lines that mention a licence are compared with notice templates as sparse
+An SPDX line names the licence.  Next, whole files are searched for the phrases
+of full licence texts and standard headers, wherever they stand in a file.
+Last, lines that mention a licence are compared with short notices as sparse
 term vectors, weighted by how rare a term is among all such lines.  Files named
 LICENSE, LICENCE or COPYING speak for their directory and those below it.
 Everything is DataFrame functions.
@@ -8,25 +10,54 @@ Everything is DataFrame functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from importlib import resources
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelscope.session import store
 
 # Short notices of common licences, as they stand in file headers and licence files.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
-    "LGPL-3.0": "This library is licensed under the GNU Lesser General Public License, version 3",
-    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3",
-    "MPL-2.0": "Subject to the terms of the Mozilla Public License, version 2.0",
-    "BSD-3-Clause": "Released under the BSD 3-Clause License",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-}
+TEMPLATES = [
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache License"),
+    ("MIT", "Released under the MIT License"),
+    ("MIT", "MIT License"),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
+    ("GPL-1.0-or-later", "GNU General Public License"),  # no version named: any may be chosen
+    ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3"),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3"),
+    ("MPL-2.0", "Subject to the terms of the Mozilla Public License, version 2.0"),
+    ("BSD-3-Clause", "Released under the BSD 3-Clause License"),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International Public License"),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International Public License"),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
+]
+GNU_HEADER = (
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by"
+    " the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+# Standard headers of source files.
+HEADERS = [
+    ("GPL-2.0", GNU_HEADER.format("General Public License", "2")),
+    ("GPL-3.0", GNU_HEADER.format("General Public License", "3")),
+    ("LGPL-2.1", GNU_HEADER.format("Lesser General Public License", "2.1")),
+    ("LGPL-3.0", GNU_HEADER.format("Lesser General Public License", "3")),
+    ("AGPL-3.0", GNU_HEADER.format("Affero General Public License", "3")),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in'
+                   " compliance with the License. You may obtain a copy of the License at"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL"
+                " was not distributed with this file, You can obtain one at"),
+    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file"),
+]
+SPDX = r"SPDX-License-Identifier:[ \t]*([\w.+()-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[\w.+()-]+)*)"
+# Every full text and header holds one of these words.
+CLAUSE = r"(?i)licen[cs]e|redistribution|permission"
+# Words of a phrase.
+PHRASE = 3
 NOTICE = r"(?i)licen[cs]e"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying)([.-].*)?$"
 SIMILARITY = 0.7
@@ -36,8 +67,57 @@ def terms(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^a-z0-9.]+|\.(?=\s|$)"), lambda x: x != "")
 
 
+def phrases(text: Column) -> Column:
+    """Hashes of all runs of PHRASE terms, each once."""
+    words = terms(text)
+    runs = F.arrays_zip(*(F.slice(words, k + 1, F.greatest(F.size(words) - PHRASE + 1, F.lit(0))).alias(f"w{k}") for k in range(PHRASE)))
+    return F.array_distinct(F.transform(runs, lambda x: F.xxhash64(x)))
+
+
+def full_texts(spark: SparkSession) -> DataFrame:
+    """(licence, template, text) of the stored licence texts and the standard headers."""
+    stored = resources.files(__package__) / "licence_texts"
+    texts = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in stored.iterdir() if f.name.endswith(".txt")]
+    # The Affero licence is version 3 of the general one under its own name, but for one section.
+    general = " ".join(dict(texts)["GPL-3.0"].split())
+    for name in ("General Public License", "GENERAL PUBLIC LICENSE"):
+        general = general.replace(f"GNU {name}", f"GNU Affero {name}")
+    rows = sorted(texts + HEADERS + [("AGPL-3.0", general)])
+    return spark.createDataFrame([(x, k, text) for k, (x, text) in enumerate(rows)], "licence string, template int, text string")
+
+
+def passages(files: DataFrame) -> DataFrame:
+    """(path, licence, similarity): the full text or header of which each (path, text) file holds most phrases.
+
+    similarity is the share of the template's phrases; what else the file holds doesn't matter.
+    """
+    templates = full_texts(files.sparkSession).select("licence", "template", phrases(F.col("text")).alias("phrases"))
+    wanted = templates.select("licence", "template", F.size("phrases").alias("size"), F.explode("phrases").alias("phrase"))
+    held = files.where(F.col("text").rlike(CLAUSE)).select("path", F.explode(phrases(F.col("text"))).alias("phrase"))
+    shared = held.join(F.broadcast(wanted), "phrase").distinct().groupBy("path", "licence", "template", "size").count()
+    share = F.col("count") / F.col("size")
+    # A text that contains another one, as the BSD conditions do, counts for more if it is there as a whole.
+    order = F.struct((-share * F.col("count")).alias("s"), "licence", share.alias("similarity"))
+    best = shared.where(share >= SIMILARITY).groupBy("path").agg(F.min(order).alias("best"))
+    return best.select("path", "best.licence", "best.similarity")
+
+
+def named(files: DataFrame) -> DataFrame:
+    """(path, licence, similarity) of the files with an SPDX line."""
+    found = files.select("path", F.regexp_extract("text", SPDX, 1).alias("licence")).where("licence <> ''")
+    return found.groupBy("path").agg(F.min("licence").alias("licence")).withColumn("similarity", F.lit(1.0))
+
+
+def own_licences(files: DataFrame) -> DataFrame:
+    """(path, licence, similarity) by the surest sign in each file: SPDX line, full text or header, short notice."""
+    signs = [x(files).select("path", F.struct(F.lit(k).alias("k"), "licence", "similarity").alias("sign"))
+             for k, x in enumerate((named, passages, notices))]
+    best = signs[0].union(signs[1]).union(signs[2]).groupBy("path").agg(F.min("sign").alias("sign"))
+    return best.select("path", "sign.licence", "sign.similarity")
+
+
 def notices(files: DataFrame) -> DataFrame:
-    """(path, licence, similarity): the best template of each (path, text) file, if close enough; ties by name."""
+    """(path, licence, similarity): the closest short notice of each (path, text) file, if close enough; ties by name."""
     spark = files.sparkSession
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(NOTICE))
     found = files.where(F.col("text").rlike(NOTICE)).select("path", F.explode(lines).alias("line"))
@@ -45,20 +125,20 @@ def notices(files: DataFrame) -> DataFrame:
     # Equal lines of many files are weighed once.
     distinct = found.groupBy("line").agg(F.count("*").alias("files"))
     words = distinct.select("line", "files", F.explode(terms(F.col("line"))).alias("term"))
-    templates = spark.createDataFrame(list(TEMPLATES.items()), "licence string, line string")
-    wanted = templates.select("licence", F.explode(terms(F.col("line"))).alias("term")).groupBy("licence", "term").count()
+    templates = spark.createDataFrame(TEMPLATES, "licence string, notice string")
+    wanted = templates.select("licence", "notice", F.explode(terms(F.col("notice"))).alias("term")).groupBy("licence", "notice", "term").count()
     spread = words.distinct().groupBy("term").agg(F.sum("files").alias("files"))
     total = distinct.agg(F.sum("files").alias("total"))
     rarity = spread.join(F.broadcast(total)).select("term", (1 + F.ln((1 + F.col("total")) / (1 + F.col("files")))).alias("weight"))
     rarest = 1 + F.ln(1.0 + F.col("total"))
     vectors = words.groupBy("line", "term").count().join(rarity, "term").select("line", "term", (F.col("count") * F.col("weight")).alias("x"))
     patterns = wanted.join(rarity, "term", "left").join(F.broadcast(total)).select(
-        "licence", "term", (F.col("count") * F.coalesce("weight", rarest)).alias("y"))
+        "licence", "notice", "term", (F.col("count") * F.coalesce("weight", rarest)).alias("y"))
     sizes = vectors.groupBy("line").agg(F.sqrt(F.sum(F.col("x") ** 2)).alias("line_size"))
-    lengths = patterns.groupBy("licence").agg(F.sqrt(F.sum(F.col("y") ** 2)).alias("licence_size"))
-    products = vectors.join(F.broadcast(patterns), "term").groupBy("line", "licence").agg(F.sum(F.col("x") * F.col("y")).alias("product"))
+    lengths = patterns.groupBy("notice").agg(F.sqrt(F.sum(F.col("y") ** 2)).alias("licence_size"))
+    products = vectors.join(F.broadcast(patterns), "term").groupBy("line", "licence", "notice").agg(F.sum(F.col("x") * F.col("y")).alias("product"))
     cosine = F.col("product") / (F.col("line_size") * F.col("licence_size"))
-    near = products.join(sizes, "line").join(F.broadcast(lengths), "licence").select("line", "licence", cosine.alias("similarity"))
+    near = products.join(sizes, "line").join(F.broadcast(lengths), "notice").select("line", "licence", cosine.alias("similarity"))
     best = near.where(F.col("similarity") >= SIMILARITY).groupBy("line").agg(F.min(F.struct((-F.col("similarity")).alias("s"), "licence")).alias("best"))
     own = found.join(best, "line").groupBy("path").agg(F.min("best").alias("best"))
     return own.select("path", F.col("best.licence").alias("licence"), (-F.col("best.s")).alias("similarity"))
@@ -68,16 +148,19 @@ def licences(table: DataFrame, path_col: str = "path", text_col: str = "text") -
     """(path, licence, similarity, inherited_from) of every distinct path.
 
     inherited_from is the directory whose licence file decides, null where the
-    file's own notice does; licence is null where neither exists.  Of several
-    licence files in a directory the closest match counts, then the first name.
+    file's own notice does; licence is null where neither exists.  A licence file
+    of unknown terms leaves its directory without a licence, whatever stands
+    above.  Of several licence files in a directory the closest match counts,
+    then the first name.
     Rows with a null path are left out; texts of a repeated path count together.
     """
     files = table.select(F.col(f"`{path_col}`").alias("path"), F.col(f"`{text_col}`").cast("string").alias("text")).where("path is not null")
-    own = store(notices(files), "licences")
+    own = store(own_licences(files), "licences")
     parts = F.split("path", "/")
     folder = F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/")
-    speaking = own.where(F.element_at(parts, -1).rlike(LICENCE_FILE)).groupBy(folder.alias("above")).agg(
-        F.min(F.struct((-F.col("similarity")).alias("s"), "licence"))["licence"].alias("granted"))
+    terms_of = F.when(F.col("licence").isNotNull(), F.struct((-F.col("similarity")).alias("s"), "licence"))
+    speaking = files.where(F.element_at(parts, -1).rlike(LICENCE_FILE)).select("path").distinct().join(own, "path", "left").groupBy(
+        folder.alias("above")).agg(F.min(terms_of)["licence"].alias("granted"))
     paths = files.select("path", folder.alias("folder")).distinct()
     steps = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))

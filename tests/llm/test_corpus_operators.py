@@ -206,3 +206,22 @@ def test_licences_come_from_notices_or_the_nearest_directory(spark):
     found = {r.path: (r.licence, r.inherited_from) for r in licences.licences(spark.createDataFrame(rows, "path string, text string")).collect()}
     assert found["a/x.py"] == ("MIT", "a") and found["a/b/c/y.py"] == ("Apache-2.0", "a/b")
     assert found["a/w.py"] == ("CC-BY-NC-4.0", None) and found["z.py"] == (None, None) and len(found) == 6
+
+
+def test_licences_by_full_texts_headers_and_spdx_lines(spark):
+    full = {r.licence: r.text for r in licences.full_texts(spark).where("length(text) > 600").collect()}
+    gpl = """# tool.py - does things
+# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or
+# (at your option) any later version.
+import os"""
+    rows = [(f"{x}/LICENSE", f"Copyright (c) 2020 Some Name\n\n{text}") for x, text in full.items()]
+    rows += [("s/a.c", "/* SPDX-License-Identifier: MIT */\nint x;"), ("s/b.py", gpl), ("s/c.md", "MIT License"), ("s/d.md", "GNU General Public License"),
+             ("s/e.c", "/*\n * " + full["BSD-2-Clause"].replace("\n", "\n * ") + "*/\nint y;"), ("s/f.md", "Apache License"),
+             ("MIT/own/LICENSE", "All rights reserved. No license is granted."), ("MIT/own/x.py", "code"), ("MIT/y.py", "code")]
+    found = {r.path: r.licence for r in licences.licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert {x: found[f"{x}/LICENSE"] for x in full} == {x: x for x in full}
+    assert [found[f"s/{x}"] for x in ("a.c", "b.py", "c.md", "d.md", "e.c", "f.md")] == [
+        "MIT", "GPL-2.0", "MIT", "GPL-1.0-or-later", "BSD-2-Clause", "Apache-2.0"]
+    assert found["MIT/own/x.py"] is None and found["MIT/own/LICENSE"] is None and found["MIT/y.py"] == "MIT"
