@@ -10,11 +10,6 @@ from reelscope.llm.queries import read
 from reelscope.session import store
 
 
-def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose doc_id is among ``ids`` (id)."""
-    return docs.join(ids.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").select(docs.columns)
-
-
 def keep_sound_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that pass the quality rules."""
     trusted = read(spark, root, "labels").where("quality = 1").select(F.col("doc_id").alias("id"))
@@ -28,8 +23,18 @@ def drop_shared_passages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each near-duplicate class."""
-    return only(docs, near_duplicates.classes(docs).where("kept"))
+    """One document of each near-duplicate class.
+
+    A document is a doc_id with its text: different texts under one doc_id are
+    judged apart, after documents whose doc_id is their own; rows equal in both
+    stay or go together.  Rows with a null doc_id stay.
+    """
+    shared = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("_shared"))
+    # Numbers above all usual ids, so that the smallest one of a class is an own doc_id where there is one.
+    high = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(1 << 62))
+    rows = docs.join(shared, "doc_id", "left").withColumn("_number", F.when(F.col("_shared"), high).otherwise(F.col("doc_id")))
+    kept = near_duplicates.classes(rows, "_number").where("kept").select(F.col("id").alias("_number"))
+    return rows.where("_number is not null").join(kept, "_number", "left_semi").select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from reelscope.llm import (
     languages, licences, likelihood, line_overlaps, near_duplicates, packing, quality, secrets, subwords, vector_duplicates,
 )
@@ -111,6 +112,14 @@ def test_shared_passages_leave_the_later_document(spark):
     assert line_overlaps.align([1, 2, 3, 4, 5], [9, 2, 3, 8, 5]) == [(1, 1), (2, 2), (4, 4)]
 
 
+def test_pipeline_judges_documents_by_id_and_text(spark):
+    draw = random.Random(9)
+    texts = [prose(draw, 60) for _ in range(3)]
+    rows = [(1, texts[0]), (2, texts[0]), (5, texts[0]), (5, texts[1]), (None, texts[2]), (None, None)]
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert Counter(map(tuple, kept)) == Counter([rows[0], *rows[3:]])
+
+
 def test_links_of_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     centers = draw.standard_normal((30, 24))
