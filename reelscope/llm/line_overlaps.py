@@ -3,7 +3,8 @@
 Every repeated line leads from its later documents to the first that holds it.
 Each such pair of documents is aligned with patience diff, on the lines that
 occur in more than one document; aligned blocks of enough text are deleted
-from the later document.
+from the later document.  Where lines are left, a suffix automaton finds the
+blocks that moved or repeat, which one alignment cannot hold.
 """
 
 from __future__ import annotations
@@ -69,7 +70,74 @@ def longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return found[::-1]
 
 
+def suffix_automaton(sequence: list) -> tuple[list[dict], list[int], list[int]]:
+    """(next state by item, longest run, state of the next shorter runs) of all states; every run of the sequence is a path from 0."""
+    steps, size, link, last = [{}], [0], [-1], 0
+    for x in sequence:
+        new = len(steps)
+        steps.append({})
+        size.append(size[last] + 1)
+        link.append(0)
+        p, last = last, new
+        while p >= 0 and x not in steps[p]:
+            steps[p][x] = new
+            p = link[p]
+        if p < 0:
+            continue
+        q = steps[p][x]
+        if size[q] > size[p] + 1:
+            copy = len(steps)
+            steps.append(dict(steps[q]))
+            size.append(size[p] + 1)
+            link.append(link[q])
+            link[q] = copy
+            while p >= 0 and steps[p].get(x) == q:
+                steps[p][x] = copy
+                p = link[p]
+            q = copy
+        link[new] = q
+    return steps, size, link
+
+
+def all_blocks(earlier: list[dict], later: list[dict], least_chars: int) -> list[int]:
+    """Places of the later document's lines in any block of ``least_chars`` characters or more that the earlier one holds."""
+    sequence: list = []
+    for k, x in enumerate(earlier):
+        if k and x["place"] != earlier[k - 1]["place"] + 1:
+            sequence.append((k,))  # equals no line
+        sequence.append(x["line"])
+    steps, size, link = suffix_automaton(sequence)
+    upto = [0]
+    for x in later:
+        upto.append(upto[-1] + x["chars"])
+    first = [len(later)] * len(later)
+    state = n = 0
+    for k, x in enumerate(later):
+        if k and x["place"] != later[k - 1]["place"] + 1:
+            state = n = 0
+        while state and x["line"] not in steps[state]:
+            state = link[state]
+            n = size[state]
+        if x["line"] in steps[state]:
+            state, n = steps[state][x["line"]], n + 1
+        # The longest block that ends here holds all others that do.
+        if n and upto[k + 1] - upto[k + 1 - n] >= least_chars:
+            first[k] = k + 1 - n
+    found, start = [], len(later)
+    for k in range(len(later) - 1, -1, -1):
+        start = min(start, first[k])
+        if start <= k:
+            found.append(later[k]["place"])
+    return found[::-1]
+
+
 def common_blocks(earlier: list[dict], later: list[dict], least_chars: int) -> list[int]:
+    """Places of the later document's lines that lie in common blocks of at least ``least_chars`` characters."""
+    found = aligned_blocks(earlier, later, least_chars)
+    return found if len(found) == len(later) else all_blocks(earlier, later, least_chars)
+
+
+def aligned_blocks(earlier: list[dict], later: list[dict], least_chars: int) -> list[int]:
     """Places of the later document's lines that lie in aligned blocks of at least ``least_chars`` characters."""
     matches = align([x["line"] for x in earlier], [x["line"] for x in later])
     found: list[int] = []
@@ -102,7 +170,7 @@ def line_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    least_chars: int = LEAST_CHARS) -> DataFrame:
-    """(id, number, line) of the lines to delete: aligned blocks that an earlier document holds too.
+    """(id, number, line) of the lines to delete: blocks that an earlier document holds too.
 
     Documents are ordered by id.  Lines are equal if they are so without white
     space at their ends.  Repetition inside one document is left alone.

@@ -112,6 +112,23 @@ def test_shared_passages_leave_the_later_document(spark):
     assert line_overlaps.align([1, 2, 3, 4, 5], [9, 2, 3, 8, 5]) == [(1, 1), (2, 2), (4, 4)]
 
 
+def test_moved_and_repeated_passages_leave_the_later_document(spark):
+    p, q = ("\n".join(f"{x} line {i} of a passage that moves about" for i in range(3)) for x in "pq")
+    rows = [(1, f"one\n{p}\nmiddle\n{q}\nend"), (2, f"two\n{q}\nother\n{p}\nlast"), (3, f"three\n{p}\nagain\n{p}\nfinal")]
+    found = {r.doc_id: r.text for r in line_overlaps.remove_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {1: rows[0][1], 2: "two\nother\nlast", 3: "three\nagain\nfinal"}
+
+
+def test_common_blocks_equal_brute_force():
+    draw = random.Random(8)
+    for _ in range(300):
+        a, b = ([{"place": k + (k > 6), "line": draw.randrange(4), "chars": 1} for k in range(draw.randrange(1, 14))] for _ in "ab")
+        runs = {tuple(y["line"] for y in a[i : i + 3]) for i in range(len(a) - 2) if a[i + 2]["place"] == a[i]["place"] + 2}
+        expected = {b[i + k]["place"] for i in range(len(b) - 2) for k in range(3)
+                    if b[i + 2]["place"] == b[i]["place"] + 2 and tuple(y["line"] for y in b[i : i + 3]) in runs}
+        assert sorted(line_overlaps.common_blocks(a, b, 3)) == sorted(expected)
+
+
 def test_pipeline_judges_documents_by_id_and_text(spark):
     draw = random.Random(9)
     texts = [prose(draw, 60) for _ in range(3)]
