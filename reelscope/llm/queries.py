@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.llm import (
+    exact_search,
+    hard_negatives,
     languages,
     likelihood,
     line_overlaps,
     near_duplicates,
     packing,
     quality,
+    ranked_search,
     secrets,
     subwords,
     vector_duplicates,
@@ -97,3 +100,21 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
 def pseudo_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """How likely every document's words are, each given the words around it."""
     return likelihood.score(read(spark, root, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def mined_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every fiftieth embedding, for contrastive training; every seventh one has the next label."""
+    vec_id, label = F.col("vec_id"), F.col("label")
+    label = F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label)
+    return hard_negatives.mine(read(spark, root, "embeddings"), vec_id % 50 == 0, label)
+
+
+def benchmark_sources(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    index = ranked_search.build(read(spark, root, "documents"))
+    return ranked_search.search(index, read(spark, root, "benchmark"), "item_id").withColumnRenamed("query_id", "item_id")
+
+
+def highest_products(spark: SparkSession, root: str) -> DataFrame:
+    """The five other embeddings with the highest inner products for every fiftieth one."""
+    return exact_search.nearest(read(spark, root, "embeddings"), F.col("vec_id") % 50 == 0).withColumnRenamed("id", "vec_id")

@@ -60,14 +60,17 @@ def _powers_upto(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(row number, 64-bit hash) of every word, in order; null texts have none."""
+def word_hashes(texts: pa.Array, space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """(row number, 64-bit hash) of every word, in order; null texts have none.
+
+    ``space`` tells for each of the 256 bytes whether it parts words.
+    """
     ends = text_offsets(texts)
     first, last = int(ends[0]), int(ends[-1])
     if last == first:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     data = np.frombuffer(texts.buffers()[2], np.uint8)[first:last]
-    inside = ~SPACE[data]
+    inside = ~space[data]
     # A word starts after a space or where a text starts, and ends likewise.
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
