@@ -7,12 +7,14 @@ to it.  Counts are split into doubling ranges; a range is one process whose
 points are thinned to the units below the count, so that work grows with the
 logarithm of the count.  Two signatures agree in a place with a probability of
 exactly the texts' weighted Jaccard similarity.  Texts that agree in a band of
-places are candidates, whose shingles are then compared exactly.
+places are candidates.  The share of equal places estimates their similarity;
+only where it may reach the threshold are the texts fetched and their shingles
+compared exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,10 @@ SIMILARITY = 0.8
 # A pair at the threshold misses all bands with a probability of (1 - 0.8**6)**40 = 0.000005.
 BANDS, ROWS = 40, 6
 PLACES = BANDS * ROWS
-# Texts and characters of a block of texts that are compared with another block at once, about.
-BLOCK_TEXTS, BLOCK_CHARS = 1024, 2 << 20
+# A pair at the threshold has an estimate below this with a probability under 0.000001 (five standard errors).
+LEAST_ESTIMATE = SIMILARITY - 5 * (SIMILARITY * (1 - SIMILARITY) / PLACES) ** 0.5
+# Texts and bytes of a block that is compared with another block at once, about.
+BLOCK_TEXTS, BLOCK_BYTES = 1024, 2 << 20
 # Shingles that one matrix product covers.
 COLUMNS = 4096
 # Odd factors that make a hash depend on the order of its parts.
@@ -152,7 +156,10 @@ def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
 
 
 def fingerprints(texts: DataFrame) -> DataFrame:
-    """(id, k1, k2, bands) of (id, text) rows with a word: sequence fingerprints and band hashes."""
+    """(id, k1, k2, bands, sketch) of (id, text) rows with a word.
+
+    Fingerprints of the word sequence, band hashes, and the signature with a byte for each place.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -161,15 +168,45 @@ def fingerprints(texts: DataFrame) -> DataFrame:
                 some = np.unique(row)
                 if not len(some):
                     continue
-                sign = signatures(np.searchsorted(some, row), shingle, len(some)).view(np.uint64)
-                bands = (mix(sign).reshape(len(some), BANDS, ROWS) * FACTORS[:ROWS]).sum(axis=2, dtype=np.uint64)
+                sign = mix(signatures(np.searchsorted(some, row), shingle, len(some)).view(np.uint64))
+                bands = (sign.reshape(len(some), BANDS, ROWS) * FACTORS[:ROWS]).sum(axis=2, dtype=np.uint64)
                 bands = mix(bands + np.arange(BANDS, dtype=np.uint64) * GOLD).view(np.int64)
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * BANDS), pa.array(bands.ravel()))
                 ids = b.column(0).slice(start, len(part)).take(pa.array(some))
                 k1, k2 = (pa.array(p[some].view(np.int64)) for p in prints)
-                yield pa.RecordBatch.from_arrays([ids, k1, k2, lists], names=["id", "k1", "k2", "bands"])
+                sketch = pa.array([r.tobytes() for r in sign.astype(np.uint8)], pa.binary())
+                yield pa.RecordBatch.from_arrays([ids, k1, k2, lists, sketch], names=["id", "k1", "k2", "bands", "sketch"])
+
+    return texts.mapInArrow(run, "id long, k1 long, k2 long, bands array<long>, sketch binary")
+
+
+def places_of(sketches: pa.Array) -> np.ndarray:
+    """The bytes of a column of sketches, a row each."""
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(-1, PLACES)
+
+
+def estimate(equal: np.ndarray) -> np.ndarray:
+    """Similarity from the share of equal bytes; different places have equal ones once in 256 times."""
+    return (equal - 1 / 256) / (1 - 1 / 256)
+
 
-    return texts.mapInArrow(run, "id long, k1 long, k2 long, bands array<long>")
+def estimates(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """Estimated similarity of every left sketch with every right one."""
+    a, b = places_of(left), places_of(right)
+    return estimate(sum((a[:, k, None] == b[:, k]).astype(np.uint8) for k in range(PLACES)) / PLACES)
+
+
+def possible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The (a, b) rows whose estimated similarity may reach the threshold, once each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            equal = places_of(batch.column(2)) == places_of(batch.column(3))
+            yield batch.select([0, 1]).filter(pa.array(estimate(equal.mean(axis=1)) >= LEAST_ESTIMATE))
+
+    left, right = (sketches.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
+    joined = pairs.join(left, "a").join(right, "b").select("a", "b", "sketch_a", "sketch_b")
+    return joined.mapInArrow(run, "a long, b long").distinct()
 
 
 def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -203,45 +240,54 @@ def classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text")).where("id is not null")
     prints = store(fingerprints(rows), "fingerprints")
     copies = prints.groupBy("k1", "k2").agg(F.min("id").alias("first"))
-    firsts = prints.join(copies, ["k1", "k2"]).where("id = first").dropDuplicates(["id"])
+    firsts = prints.select("id", "k1", "k2", "bands").join(copies, ["k1", "k2"]).where("id = first").dropDuplicates(["id"])
     places = store(firsts.select("id", F.explode("bands").alias("band")), "bands")
-    shared = places.groupBy("band").agg(F.min("id").alias("center"), F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = store(places.groupBy("band").agg(F.min("id").alias("center"), F.count("*").alias("n")).where("n > 1").drop("n"), "shared-bands")
     pairs = places.join(shared, "band").where("id <> center").select(F.col("center").alias("a"), F.col("id").alias("b"))
     pairs = store(pairs.distinct(), "pairs")
-    involved = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = store(rows.join(involved, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text")), "texts")
+    involved = store(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "involved")
+    sketches = store(prints.select("id", "sketch").join(involved, "id", "left_semi"), "sketches")
+
+    def texts_of(some: DataFrame) -> DataFrame:
+        return store(rows.join(store(some.distinct(), "ids"), "id", "left_semi").groupBy("id").agg(F.min("text").alias("text")), "texts")
 
     # First every text against the smallest id of its bands, then what that leaves open.
-    linked = store(compare(pairs, texts).where(F.col("similarity") >= SIMILARITY).select("a", "b"), "near")
-    links = linked.union(bridges(pairs, connected_components(linked), texts))
+    near = store(possible(pairs, sketches), "near")
+    texts = texts_of(near.select(F.col("a").alias("id")).union(near.select("b")))
+    linked = store(compare(near, texts).where(F.col("similarity") >= SIMILARITY).select("a", "b"), "linked")
+    placed = pairs.select(F.col("a").alias("center"), F.col("b").alias("id")).join(connected_components(linked), "id", "left")
+    placed = store(placed.select("center", "id", F.coalesce("component", "id").alias("group")), "placed")
+    ends = bridges(placed, sketches, estimates, LEAST_ESTIMATE)
+    ends = store(ends.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "ends")
+    links = linked.union(bridges(placed.join(ends, "id", "left_semi"), texts_of(ends), similarities, SIMILARITY))
     exact = prints.join(copies, ["k1", "k2"]).where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
     groups = connected_components(links.union(exact))
     found = rows.select("id").distinct().join(groups, "id", "left")
     return found.select("id", F.coalesce("component", "id").alias("class_id"), F.coalesce(F.col("component") == F.col("id"), F.lit(True)).alias("kept"))
 
 
-def bridges(pairs: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (a, b) between different groups, among the texts that share a band.
+def bridges(placed: DataFrame, values: DataFrame, score: Callable[[pa.Array, pa.Array], np.ndarray], least: float) -> DataFrame:
+    """Links (a, b) between different groups, among the texts that share a band; a score from ``least`` on links.
 
-    Two texts of a band are both paired with its center, a, so that the texts
-    around each center hold all candidates.  Those outside the center's largest
-    group meet all others, block by block: rows grow with the number of blocks,
-    not of pairs.  A text's links to one group are told by one of them.
+    ``placed`` holds (center, id, group): the texts around each band center,
+    among which are all candidates.  ``values`` holds what ``score`` compares,
+    (id, value).  Those outside a center's largest group meet all others, block
+    by block: rows grow with the number of blocks, not of pairs.  Of a text's
+    links to one group, at least one is told.
     """
-    placed = pairs.select(F.col("a").alias("center"), F.col("b").alias("id")).join(groups, "id", "left")
-    placed = placed.join(texts.select("id", F.length("text").alias("chars")), "id")
-    placed = store(placed.select("center", "id", "chars", F.coalesce("component", "id").alias("group")), "placed")
-    sizes = placed.groupBy("center", "group").agg(F.count("*").alias("n"), F.sum("chars").alias("chars"))
+    values = values.toDF("id", "value")
+    placed = store(placed.join(values.select("id", F.octet_length("value").alias("bytes")), "id"), "placed")
+    sizes = placed.groupBy("center", "group").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
     hubs = sizes.groupBy("center").agg(
-        F.max(F.struct("n", "chars", "group")).alias("largest"), F.sum("n").alias("n"), F.sum("chars").alias("chars"), F.count("*").alias("groups"))
+        F.max(F.struct("n", "bytes", "group")).alias("largest"), F.sum("n").alias("n"), F.sum("bytes").alias("bytes"), F.count("*").alias("groups"))
 
-    def blocks(n: Column, chars: Column) -> Column:
-        return F.ceil(F.greatest(n / BLOCK_TEXTS, chars / BLOCK_CHARS, F.lit(1))).cast("int")
+    def blocks(n: Column, size: Column) -> Column:
+        return F.ceil(F.greatest(n / BLOCK_TEXTS, size / BLOCK_BYTES, F.lit(1))).cast("int")
 
     hubs = hubs.where("groups > 1").select(
-        "center", F.col("largest.group").alias("largest"), blocks(F.col("n"), F.col("chars")).alias("all"),
-        blocks(F.col("n") - F.col("largest.n"), F.col("chars") - F.col("largest.chars")).alias("outside"))
-    placed = placed.join(hubs, "center")
+        "center", F.col("largest.group").alias("largest"), blocks(F.col("n"), F.col("bytes")).alias("all"),
+        blocks(F.col("n") - F.col("largest.n"), F.col("bytes") - F.col("largest.bytes")).alias("outside"))
+    placed = placed.join(store(hubs, "hubs"), "center")
 
     def own(count: str) -> Column:
         return F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
@@ -256,9 +302,10 @@ def bridges(pairs: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
         asks = block["asks"].to_numpy()
         ids, group = block["id"].to_numpy(), np.unique(block["group"].to_numpy(), return_inverse=True)[1]
         sides = [np.flatnonzero(asks), np.flatnonzero(~asks)]
-        value = similarities(*(block["text"].take(pa.array(side)).combine_chunks() for side in sides))
-        i, j = np.nonzero((value >= SIMILARITY) & (group[sides[0]][:, None] != group[sides[1]]))
-        one = np.unique(i * len(ids) + group[sides[1]][j], return_index=True)[1]
-        return pa.table({"a": ids[sides[0]][i[one]], "b": ids[sides[1]][j[one]]})
+        value = score(*(block["value"].take(pa.array(side)).combine_chunks() for side in sides))
+        i, j = np.nonzero((value >= least) & (group[sides[0]][:, None] != group[sides[1]]))
+        i, j = sides[0][i], sides[1][j]
+        one = np.union1d(*(np.unique(x * len(ids) + group[y], return_index=True)[1] for x, y in ((i, j), (j, i))))
+        return pa.table({"a": ids[i[one]], "b": ids[j[one]]})
 
-    return asking.union(asked).join(texts, "id").groupBy("center", "x", "y").applyInArrow(run, "a long, b long")
+    return asking.union(asked).join(values, "id").groupBy("center", "x", "y").applyInArrow(run, "a long, b long")

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -93,8 +94,8 @@ def test_texts_link_although_their_band_center_is_far(spark):
     words = prose(draw, 200).split()
     texts = {1: prose(draw, 200), 2: " ".join(words), 3: " ".join([*words, "more"]), 4: prose(draw, 200), 5: "so it so it so it so it so"}
     table = spark.createDataFrame([*texts.items()], "id long, text string")
-    pairs = spark.createDataFrame([(1, k) for k in (2, 3, 4, 5)], "a long, b long")
-    found = near_duplicates.bridges(pairs, spark.createDataFrame([], "id long, component long"), table)
+    placed = spark.createDataFrame([(1, k, k) for k in (2, 3, 4, 5)], "center long, id long, group long")
+    found = near_duplicates.bridges(placed, table, near_duplicates.similarities, near_duplicates.SIMILARITY)
     assert {tuple(sorted(r)) for r in found.collect()} == {(2, 3)}
     column = pa.array(texts.values())
     grid = near_duplicates.similarities(column, column)
@@ -102,6 +103,17 @@ def test_texts_link_although_their_band_center_is_far(spark):
         assert grid[i, j] == near_duplicates.similarity(column[i : i + 1], column[j : j + 1])[0]
 
 
+def test_estimates_stay_near_the_similarity():
+    draw = random.Random(10)
+    words = prose(draw, 2000, 10**6).split()
+    texts = pa.array([" ".join(words[: 2000 - cut]) for cut in range(0, 2000, 200)] + [prose(draw, 300)])
+    row, shingle, _ = near_duplicates.shingles(texts)
+    sign = near_duplicates.mix(near_duplicates.signatures(row, shingle, len(texts)).view(np.uint64)).astype(np.uint8)
+    sketches = pa.array([r.tobytes() for r in sign], pa.binary())
+    off = near_duplicates.estimates(sketches, sketches) - near_duplicates.similarities(texts, texts)
+    assert abs(off).max() < 0.13
+
+
 def test_shared_passages_leave_the_later_document(spark):
     passage = "\n".join(f"a long line number {i} that two documents share" for i in range(3))
     rows = [(1, f"first of its own\n{passage}\nend"), (2, f"second\n{passage}\nend"), (3, "end\nsecond"), *ODD]
@@ -226,6 +238,26 @@ def test_keys_count_after_an_equals_sign_and_beside_an_endpoint(spark):
     assert texts[1] == "AWS_ACCESS_KEY_ID=[secret]\nAWS_SECRET_ACCESS_KEY=[secret]" and texts[2] == "[secret] for [secret]"
 
 
+def test_very_many_secrets_in_one_text(spark):
+    # Made-up credentials.
+    texts = ["é " + "".join(f"token={i:08d}{'é' * (i % 3)} and {'f' * (i % 5)} " for i in range(n)) for n in (255, 256, 257, 40_000)]
+    table = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    found = secrets.scan(table)
+    spans = {r.id: [(s.start, s.end) for s in r.spans] for r in found.collect()}
+    cleaned = {r.doc_id: r.text for r in secrets.redact(table, found).collect()}
+    for i, text in enumerate(texts):
+        assert spans[i] == [m.span() for m in re.finditer(r"token=\d+", text)]
+        assert cleaned[i] == re.sub(r"token=\d+", "[secret]", text)
+
+
+def test_pipeline_returns_texts_with_their_batches(spark):
+    rows = spark.createDataFrame([(1, "some words"), (1, "some words"), (None, "more"), (2, None)], SCHEMA).withColumn("n_tokens", F.lit("clash"))
+    found = corpus_pipeline.plan_batches(spark, rows, "").collect()
+    assert Counter(r.text for r in found) == {"some words": 2, "more": 1, None: 1}
+    assert all((r.batch_id is None) == (r.text is None) for r in found) and found[0].asDict().keys() == {
+        "doc_id", "text", "n_tokens", "bucket_tokens", "batch_id"}
+
+
 def test_licences_come_from_notices_or_the_nearest_directory(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/COPYING", "Licensed under the Apache License, Version 2.0."),
             ("a/x.py", "code"), ("a/b/c/y.py", None), ("z.py", "a licence of no kind"), ("a/w.py", "# Licensed under CC BY-NC 4.0."), (None, "x")]
