@@ -32,9 +32,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     shared = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("_shared"))
     # Numbers above all usual ids, so that the smallest one of a class is an own doc_id where there is one.
     high = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(1 << 62))
-    rows = docs.join(shared, "doc_id", "left").withColumn("_number", F.when(F.col("_shared"), high).otherwise(F.col("doc_id")))
-    kept = near_duplicates.classes(rows, "_number").where("kept").select(F.col("id").alias("_number"))
-    return rows.where("_number is not null").join(kept, "_number", "left_semi").select(docs.columns).union(docs.where("doc_id is null"))
+    # What is stored has a known size: Spark broadcasts it where it is small, and texts stay where they are.
+    rows = docs.join(store(shared, "shared-ids"), "doc_id", "left").withColumn("_number", F.when(F.col("_shared"), high).otherwise(F.col("doc_id")))
+    copies = near_duplicates.classes(rows, "_number").where("not kept").select(F.col("id").alias("_number"))
+    return rows.join(store(copies, "copies"), "_number", "left_anti").select(docs.columns)
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -44,9 +45,11 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def plan_batches(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Length bucket and batch of every document."""
-    sizes = store(subwords.count_tokens(docs, subwords.load_model()), "sizes")
-    return packing.pack(sizes).withColumnRenamed("id", "doc_id")
+    """The documents with their number of tokens, length bucket and batch; these replace columns of the same names."""
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    packed = packing.pack(store(subwords.count_tokens(rows, subwords.load_model(), "row"), "sizes"))
+    added = packed.columns[1:]
+    return packed.select(*(F.col("id")[c].alias(c) for c in docs.columns if c not in added), *added)
 
 
 STAGES = [
