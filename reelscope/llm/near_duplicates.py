@@ -257,7 +257,7 @@ def classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     linked = store(compare(near, texts).where(F.col("similarity") >= SIMILARITY).select("a", "b"), "linked")
     placed = pairs.select(F.col("a").alias("center"), F.col("b").alias("id")).join(connected_components(linked), "id", "left")
     placed = store(placed.select("center", "id", F.coalesce("component", "id").alias("group")), "placed")
-    ends = bridges(placed, sketches, estimates, LEAST_ESTIMATE)
+    ends = bridges(placed, sketches, estimates, LEAST_ESTIMATE, every_end=True)
     ends = store(ends.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "ends")
     links = linked.union(bridges(placed.join(ends, "id", "left_semi"), texts_of(ends), similarities, SIMILARITY))
     exact = prints.join(copies, ["k1", "k2"]).where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
@@ -266,14 +266,32 @@ def classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     return found.select("id", F.coalesce("component", "id").alias("class_id"), F.coalesce(F.col("component") == F.col("id"), F.lit(True)).alias("kept"))
 
 
-def bridges(placed: DataFrame, values: DataFrame, score: Callable[[pa.Array, pa.Array], np.ndarray], least: float) -> DataFrame:
+def forest(a: np.ndarray, b: np.ndarray) -> list[int]:
+    """Positions of links a-b that join all that the links join, fewer of them than there are ends."""
+    root, kept, left = np.arange(max(a.max(), b.max()) + 1 if len(a) else 0), [], np.arange(len(a))
+    while len(left := left[root[a[left]] != root[b[left]]]):
+        for at in left[np.unique(root[a[left]], return_index=True)[1]]:  # one link out of every part
+            if root[a[at]] != root[b[at]]:
+                root[root == root[b[at]]] = root[a[at]]
+                kept.append(int(at))
+    return kept
+
+
+def first_links(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Positions of one link a-b for every end."""
+    return np.union1d(*(np.unique(x, return_index=True)[1] for x in (a, b)))
+
+
+def bridges(placed: DataFrame, values: DataFrame, score: Callable[[pa.Array, pa.Array], np.ndarray], least: float,
+            every_end: bool = False) -> DataFrame:
     """Links (a, b) between different groups, among the texts that share a band; a score from ``least`` on links.
 
     ``placed`` holds (center, id, group): the texts around each band center,
     among which are all candidates.  ``values`` holds what ``score`` compares,
     (id, value).  Those outside a center's largest group meet all others, block
-    by block: rows grow with the number of blocks, not of pairs.  Of a text's
-    links to one group, at least one is told.
+    by block: rows grow with the number of blocks, not of pairs.  The links told
+    join the same groups as all links would; with ``every_end``, they name every
+    text that has a link instead.
     """
     values = values.toDF("id", "value")
     placed = store(placed.join(values.select("id", F.octet_length("value").alias("bytes")), "id"), "placed")
@@ -305,7 +323,7 @@ def bridges(placed: DataFrame, values: DataFrame, score: Callable[[pa.Array, pa.
         value = score(*(block["value"].take(pa.array(side)).combine_chunks() for side in sides))
         i, j = np.nonzero((value >= least) & (group[sides[0]][:, None] != group[sides[1]]))
         i, j = sides[0][i], sides[1][j]
-        one = np.union1d(*(np.unique(x * len(ids) + group[y], return_index=True)[1] for x, y in ((i, j), (j, i))))
+        one = first_links(i, j) if every_end else forest(group[i], group[j])
         return pa.table({"a": ids[i[one]], "b": ids[j[one]]})
 
     return asking.union(asked).join(values, "id").groupBy("center", "x", "y").applyInArrow(run, "a long, b long")

@@ -103,6 +103,21 @@ def test_texts_link_although_their_band_center_is_far(spark):
         assert grid[i, j] == near_duplicates.similarity(column[i : i + 1], column[j : j + 1])[0]
 
 
+def test_few_links_join_what_all_links_join():
+    draw = np.random.default_rng(11)
+    for count in (0, 1, 40, 70, 400):
+        a, b = draw.integers(0, 60, (2, count))
+
+        def parts(links):
+            label = list(range(60))
+            for x, y in links:
+                label = [label[x] if c == label[y] else c for c in label]
+            return {frozenset(np.flatnonzero(np.array(label) == c)) for c in label}
+
+        kept = near_duplicates.forest(a, b)
+        assert len(kept) == 60 - len(parts(zip(a, b))) and parts(zip(a[kept], b[kept])) == parts(zip(a, b))
+
+
 def test_estimates_stay_near_the_similarity():
     draw = random.Random(10)
     words = prose(draw, 2000, 10**6).split()
