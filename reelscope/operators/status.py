@@ -208,48 +208,3 @@ def chunk_sentiment_rollup(catalog: DataFrame, results: DataFrame, flat: DataFra
         F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.coalesce("brands", F.array().cast("array<string>")))))).alias("brands"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.coalesce("sentiments", F.array().cast("array<string>")))))).alias("sentiments"),
     )
-
-
-def video_full_intelligence(catalog: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """Every current video with its latest stored row of each analysis
-    (ties: smaller stored text, NULL last), decoded: payloads as JSON text,
-    errors and times side by side.  All five tables are reduced in one
-    grouped aggregate, and only the chosen rows are decoded."""
-    spec = [
-        ("sentiment", "brand_sentiment_results", "brand_sentiment_json", "analyzed_at", "brand_sentiment_json",
-         "sentiment_error", "sentiment_analyzed_at"),
-        ("trend", "product_trend_results", "trend_json", "analyzed_at", "trend_json", "trend_error",
-         "trend_analyzed_at"),
-        ("compliance", "compliance_results", "compliance_json", "analyzed_at", "compliance_json",
-         "compliance_error", "compliance_analyzed_at"),
-        ("moderation", "moderation_results", "moderation_json", "analyzed_at", "moderation_json",
-         "moderation_error", "moderation_analyzed_at"),
-        ("transcript", "video_transcriptions", "transcription_result", "transcribed_at", "transcription_result",
-         "transcription_error", "transcribed_at"),
-    ]
-    tagged = None
-    for tag, table, json_col, time_col, *_ in spec:
-        p = tables[table].select(F.lit(tag).alias("tag"), "file_path", F.col(json_col).alias("text"),
-                                 F.col(time_col).alias("ts"))
-        tagged = p if tagged is None else tagged.unionByName(p)
-    best = tagged.groupBy("file_path").agg(*[
-        F.min(F.when(F.col("tag") == tag, F.struct(
-            (-F.unix_micros("ts")).alias("k1"), F.col("text").isNull().alias("k2"),
-            F.col("text").alias("text"), F.col("ts").alias("ts")))).alias(tag)
-        for tag, *_ in spec
-    ])
-    out = catalog.select("file_path", "file_name").join(best, "file_path", "left")
-    for tag, *_ in spec:
-        out = out.withColumn(f"__t_{tag}", F.col(f"{tag}.text")).withColumn(f"__ts_{tag}", F.col(f"{tag}.ts"))
-        out = _decode_as(out, f"__t_{tag}", tag)
-    return out.select(
-        "file_path", "file_name",
-        *[F.to_json(F.col(f"{tag}_payload")).alias(pc) for tag, _, _, _, pc, _, _ in spec],
-        *[F.col(f"{tag}_error").alias(ec) for tag, _, _, _, _, ec, _ in spec],
-        *[F.col(f"__ts_{tag}").alias(tc) for tag, _, _, _, _, _, tc in spec],
-    )
-
-
-def _decode_as(df: DataFrame, text_col: str, tag: str) -> DataFrame:
-    from reelscope.functions.envelope import with_decoded
-    return with_decoded(df, text_col, prefix=f"{tag}_")

@@ -5,6 +5,13 @@ sub-directory (one per run), so a run's rows can be read back on their own and
 a half-written run is never visible: Spark's commit protocol only moves files
 out of the hidden ``_temporary`` folder when the job commits.  A table that
 does not exist yet reads as an empty frame with its declared schema.
+
+Jobs that change stored rows write them anew as a ``rewrite-`` folder beside the
+runs.  One small file in the table's ``_versions`` folder then names the folders
+that are replaced and the one that takes their place.  That file appears in one
+step: readers see the old rows or the new ones, never a mix, and a job that
+stops before it has changed nothing.  Appends may go on meanwhile; one job at a
+time may rewrite a table.  Replaced folders stay for readers that still use them.
 """
 
 from __future__ import annotations
@@ -87,11 +94,39 @@ def committed(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(p))
 
 
+def versions_path(table: str) -> str:
+    return f"{table.rstrip('/')}/_versions"
+
+
+def has_versions(spark: SparkSession, table: str) -> bool:
+    """Whether a table is a folder whose rows follow its versions."""
+    Path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = Path(table).getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(Path(table)) and fs.getFileStatus(Path(table)).isDirectory() and fs.exists(Path(versions_path(table)))
+
+
+def current_runs(spark: SparkSession, table: str) -> list[str]:
+    """Names of the folders (and single files) whose rows a table holds now."""
+
+    def names(path: str) -> list[str]:
+        p = spark._jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+        found = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+        return [n for n in found if n[0] not in "._"]
+
+    # Versions first: a folder that they name was written before them, so the listing has it.
+    versions = names(versions_path(table))
+    changed = {r.value for r in spark.read.text([f"{versions_path(table)}/{v}" for v in versions]).collect()} if versions else set()
+    return sorted(n for n in names(table) if f"-{n}" not in changed and (not n.startswith("rewrite-") or f"+{n}" in changed))
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a Parquet file or a directory of run folders.
 
     With a schema, a missing table reads as an empty frame of that schema.
     """
+    if has_versions(spark, path):
+        return read_runs(spark, path, current_runs(spark, path), schema)
     if schema is not None and not exists(spark, path):
         return spark.createDataFrame([], schema)
     reader = spark.read.option("recursiveFileLookup", "true")
@@ -120,6 +155,7 @@ def append_run(df: DataFrame, table: str, run_id: str | None = None) -> str:
     run_id = run_id or new_run_id()
     dest = f"{table.rstrip('/')}/run-{run_id}"
     df.write.mode("errorifexists").parquet(dest)
+    _make_folder(df.sparkSession, versions_path(table))
     return dest
 
 
@@ -130,40 +166,46 @@ def runs_holding(stored: DataFrame, keys: DataFrame, table: str) -> list[str]:
     return sorted(r[0] for r in rows.select("_run").distinct().collect())
 
 
-def read_runs(spark: SparkSession, table: str, runs: list[str], schema: T.StructType) -> DataFrame:
+def read_runs(spark: SparkSession, table: str, runs: list[str], schema: T.StructType | None = None) -> DataFrame:
     """Rows of some runs of a table."""
     if not runs:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*(f"{table.rstrip('/')}/{run}" for run in runs))
+        return spark.createDataFrame([], schema or T.StructType())
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(*(f"{table.rstrip('/')}/{run}" for run in runs))
 
 
-def swap_runs(rows: DataFrame, table: str, runs: list[str]) -> None:
-    """Put ``rows`` in place of some runs of a table.
+def _make_folder(spark: SparkSession, path: str) -> None:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(p)
 
-    The rows are written whole to a hidden folder first, beside a list of the
-    runs that they replace; then the folders change places.  A swap that is cut
-    off is completed by ``finish_swaps``.  The old runs stay in the hidden folder.
-    """
-    spark, swap = rows.sparkSession, f"{table.rstrip('/')}/_swap-{new_run_id()}"
-    rows.write.parquet(f"{swap}/new")
-    spark.createDataFrame([(run,) for run in runs], "run string").coalesce(1).write.parquet(f"{swap}/replaced")
-    finish_swaps(spark, table)
 
+def replace_runs(rows: DataFrame, table: str, runs: list[str]) -> None:
+    """Put ``rows`` in place of some runs of a table, in one step once the rows are written."""
+    spark, name = rows.sparkSession, f"rewrite-{new_run_id()}"
+    rows.write.parquet(f"{table.rstrip('/')}/{name}")
+    folder = versions_path(table)
+    _make_folder(spark, folder)
+    draft, final = (spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{x}{name}") for x in (".", ""))
+    fs = final.getFileSystem(spark._jsc.hadoopConfiguration())
+    out = fs.create(draft)
+    out.write(bytearray("".join(f"{line}\n" for line in [f"+{name}", *(f"-{run}" for run in runs)]), "utf-8"))
+    out.close()
+    if not fs.rename(draft, final):
+        raise OSError(f"could not publish {final}")
 
-def finish_swaps(spark: SparkSession, table: str) -> None:
-    """Complete the swaps whose rows and list are written; to be called before a job reads the table."""
-    table, Path = table.rstrip("/"), spark._jvm.org.apache.hadoop.fs.Path
-    fs = Path(table).getFileSystem(spark._jsc.hadoopConfiguration())
-    for ready in fs.globStatus(Path(f"{table}/_swap-*/replaced/_SUCCESS")) or []:
-        swap = ready.getPath().getParent().getParent()
-        new = Path(swap, "new")
-        if not fs.exists(new):
-            continue
-        for r in spark.read.parquet(Path(swap, "replaced").toString()).collect():
-            if fs.exists(Path(f"{table}/{r.run}")) and not fs.rename(Path(f"{table}/{r.run}"), Path(swap, f"old-{r.run}")):
-                raise OSError(f"could not move {table}/{r.run}")
-        if not fs.rename(new, Path(f"{table}/run-{swap.getName().removeprefix('_swap-')}")):
-            raise OSError(f"could not move {new}")
+
+def replace_keys(table: str, keys: DataFrame, schema: T.StructType, rows: DataFrame | None = None) -> None:
+    """Put ``rows`` (none: nothing) in place of all rows of a table that hold one of the keys' values.
+
+    Only runs with such rows are written anew.
+    """
+    spark = keys.sparkSession
+    if rows is None and not exists(spark, table):
+        return
+    runs = [] if not exists(spark, table) else runs_holding(read_table(spark, table, schema), keys, table)
+    kept = read_runs(spark, table, runs, schema).join(keys, keys.columns, "left_anti").select(*schema.names)
+    if runs or rows is not None:
+        replace_runs(kept if rows is None else kept.unionByName(rows), table, runs)
 
 
 def overwrite(df: DataFrame, path: str) -> None:

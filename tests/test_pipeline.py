@@ -17,7 +17,7 @@ from reelscope.session import new_folder
 from reelscope.sources.catalog import current_catalog, synced_catalog
 from reelscope.sources.listing import scan_files
 from reelscope.sources.tables import (
-    CHANGES, LISTING, PROBES, append_run, finish_swaps, read_table, result_schema, table_path,
+    CHANGES, LISTING, PROBES, append_run, read_table, result_schema, table_path,
 )
 from reelscope.streaming import jobs as S
 
@@ -225,17 +225,6 @@ def test_retry_replaces_failed_transcripts_in_place(spark, backend):
         assert "Acme" in found["c/b.mp4"] and "empty" in found["c/e.mp4"]
 
 
-def test_cut_off_swap_is_completed(spark):
-    target = new_folder(spark, "swap-test") + "/numbers"
-    old = append_run(spark.range(3), target, "old")
-    spark.range(5).write.parquet(f"{target}/_swap-x/new")
-    spark.createDataFrame([("run-old",), ("run-moved-before",)], "run string").write.parquet(f"{target}/_swap-x/replaced")
-    assert read_table(spark, target).count() == 3 and old.endswith("run-old")
-    for _ in range(2):
-        finish_swaps(spark, target)
-        assert read_table(spark, target).count() == 5
-
-
 def test_dashboard_view_shows_later_rows(spark):
     root = new_folder(spark, "views-test")
     row = ("c/a.mp4", "a.mp4", '{"moderation_action":"remove"}', T0)
