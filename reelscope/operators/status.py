@@ -109,14 +109,19 @@ def file_analysis_status(catalog: DataFrame, tables: dict[str, DataFrame]) -> Da
     return out.withColumn("complete", F.greatest(*[F.col(a) != "done" for a in names]) == F.lit(False))
 
 
-def stale_video_results(catalog: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """(analysis, path) whose catalog version is newer than its last result."""
+def result_times(tables: dict[str, DataFrame]) -> DataFrame:
+    """(analysis, file_path, ts) of every stored video result."""
     out = None
     for a, t in VIDEO_ANALYSES.items():
         time_col = "transcribed_at" if a == "transcript" else "analyzed_at"
         d = tables[t].select(F.lit(a).alias("analysis"), "file_path", F.col(time_col).alias("ts"))
         out = d if out is None else out.unionByName(d)
-    last = out.groupBy("analysis", "file_path").agg(F.max("ts").alias("last_result_at"))
+    return out
+
+
+def stale_video_results(catalog: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """(analysis, path) whose catalog version is newer than its last result."""
+    last = result_times(tables).groupBy("analysis", "file_path").agg(F.max("ts").alias("last_result_at"))
     return last.join(catalog.select("file_path", F.col("ingested_at").alias("current_ingested_at")), "file_path") \
         .where(F.col("current_ingested_at") > F.col("last_result_at")) \
         .select("analysis", "file_path", "last_result_at", "current_ingested_at")
@@ -191,10 +196,38 @@ def creator_risk_profile(catalog: DataFrame, safety: DataFrame, dash: DataFrame,
 CHUNK_NAME = r"^(.*)_chunk_[0-9]{3}\.[^./]+$"
 
 
+def split_chunks(catalog: DataFrame) -> DataFrame:
+    """(file_path, source_stem) of the catalogued chunks of split videos."""
+    return catalog.select("file_path").where(file_name(F.col("file_path")).rlike(r"_chunk_[0-9]{3}\.[^.]+$")) \
+        .withColumn("source_stem", F.regexp_extract("file_path", CHUNK_NAME, 1))
+
+
+def whole_video_transcripts(catalog: DataFrame, transcripts: DataFrame) -> DataFrame:
+    """(source_stem, text, missing_chunks, duration_s) of every split video, put together from its chunks.
+
+    A chunk's latest usable transcript counts, of equal times the smaller text.
+    Texts follow each other by chunk number, a line each.  Numbers up to the
+    highest catalogued one that have no text are missing; the duration is known
+    only if none is.
+    """
+    number = F.regexp_extract("file_path", r"_chunk_([0-9]{3})\.[^./]+$", 1).cast("int").alias("number")
+    chunks = split_chunks(catalog).select("source_stem", "file_path", number)
+    usable = decoded(transcripts, "video_transcriptions").where(F.col("error").isNull()).select("file_path", "payload", "transcribed_at")
+    usable = typed_fields(usable, "payload", [("text", "$.text", "string"), ("duration", "$.audio_duration", "double")]).where("text is not null")
+    latest = usable.groupBy("file_path").agg(F.min(F.struct((-F.unix_micros("transcribed_at")).alias("age"), "text", "duration")).alias("t"))
+    part = F.when(F.col("t").isNotNull(), F.struct("number", "file_path", "t.text", "t.duration"))
+    whole = chunks.join(latest, "file_path", "left").groupBy("source_stem").agg(
+        F.array_sort(F.collect_list(part)).alias("parts"), F.max("number").alias("highest"),
+        F.sum("t.duration").alias("duration"), F.count("t.duration").alias("timed"))
+    missing = F.array_except(F.sequence(F.lit(0), "highest"), F.col("parts.number"))
+    return whole.select(
+        "source_stem", F.when(F.size("parts") > 0, F.array_join("parts.text", "\n")).alias("text"), missing.alias("missing_chunks"),
+        F.when((F.size(missing) == 0) & (F.col("timed") == F.size("parts")), F.col("duration")).alias("duration_s"))
+
+
 def chunk_sentiment_rollup(catalog: DataFrame, results: DataFrame, flat: DataFrame) -> DataFrame:
     """Roll sentiment results of split chunks up to their source stem."""
-    chunks = catalog.select("file_path").where(file_name(F.col("file_path")).rlike(r"_chunk_[0-9]{3}\.[^.]+$")) \
-        .withColumn("source_stem", F.regexp_extract("file_path", CHUNK_NAME, 1))
+    chunks = split_chunks(catalog)
     analyzed = decoded(results, "brand_sentiment_results").groupBy("file_path").agg(
         F.max(F.col("payload").isNotNull()).alias("analyzed"))
     sets = flat.groupBy("file_path").agg(

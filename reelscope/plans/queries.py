@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.operators import brands, metrics, prepare, reports, stage, status, trends, validate, views
+from reelscope.operators import brands, history, metrics, prepare, reports, stage, status, trends, validate, views
 from reelscope.functions.contracts import CONTRACTS
 from reelscope.functions.text import count_occurrences, nfc_lower, _nfc_lower
 from reelscope.sources.catalog import current_catalog, synced_catalog
@@ -89,6 +89,16 @@ def compliance_dashboard(spark, root):
     return views.compliance_dashboard(Tables(spark, root)["compliance_results"])
 
 
+def result_file_versions(spark, root):
+    t = Tables(spark, root)
+    return history.result_file_versions(t.catalog("video"), t.results(*status.VIDEO_ANALYSES.values()))
+
+
+def whole_video_transcripts(spark, root):
+    t = Tables(spark, root)
+    return status.whole_video_transcripts(t.current("video"), t["video_transcriptions"])
+
+
 def brand_mentions_flat(spark, root):
     t = Tables(spark, root)
     return views.brand_mentions_flat(t["audio_brand_mentions"], t["video_brand_mentions"])
