@@ -31,8 +31,8 @@ def add_days(spark: SparkSession, shown: DataFrame, audio: DataFrame, video: Dat
     last = read_table(spark, summaries, SUMMARY).agg(F.max("day")).first()[0]
 
     def fresh(results: DataFrame, time: str) -> DataFrame:
-        start = F.lit(last + dt.timedelta(days=1) if last else dt.date(1, 1, 1)).cast("timestamp")
-        return results.where((F.col(time) >= start) & (F.col(time) < F.lit(until).cast("timestamp")))
+        results = results.where(F.col(time) < F.lit(until).cast("timestamp"))
+        return results.where(F.col(time) >= F.lit(last + dt.timedelta(days=1)).cast("timestamp")) if last else results
 
     seen = brand_sentiment_flat(fresh(shown, "analyzed_at")).select(
         F.to_date("analyzed_at").alias("day"), F.col("detected_brand").alias("name"), F.concat(F.lit("video/"), "file_path").alias("shown"))
