@@ -125,11 +125,14 @@ def learn(examples: DataFrame, vocabulary: bytes, text_col: str = "text", lang_c
     """Learns every language of the labelled examples; rows with a null text or label are left out.
 
     ``vocabulary`` is a SentencePiece model file's content.  About SAMPLE_TEXTS
-    texts a language are used, chosen by a hash of the text.
+    different texts a language are used, chosen by a hash of the text, and all
+    of a language with fewer; copies count once.
     """
     rows = examples.select(F.col(f"`{text_col}`").alias("text"), F.col(f"`{lang_col}`").cast("string").alias("lang")).dropna()
-    sizes = rows.groupBy("lang").count().withColumn("share", F.lit(float(SAMPLE_TEXTS)) / F.col("count"))
-    chosen = rows.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    texts = F.approx_count_distinct(F.xxhash64("text"))
+    sizes = rows.groupBy("lang").agg((F.lit(float(SAMPLE_TEXTS)) / texts).alias("share"))
+    chosen = rows.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < F.col("share") * (1 << 40))
+    chosen = chosen.select("lang", "text").distinct()
     words = chosen.select("lang", F.explode(F.split(F.lower("text"), NOT_LETTERS)).alias("word")).where("word <> ''")
     table = words.groupBy("lang", "word").count().toPandas()
     pieces = Pieces.load(vocabulary)

@@ -1,9 +1,10 @@
 """Removes passages that a document shares with an earlier one, by aligning the two documents' lines.
 
-Every repeated line leads from its later documents to the first that holds it.
-Each such pair of documents is aligned with patience diff, on the lines that
-occur in more than one document; aligned blocks of enough text are deleted
-from the later document.  Where lines are left, a suffix automaton finds the
+Lines that occur in more than one document lead to documents that overlap: the
+shortest blocks of such lines that are long enough to be a passage point from
+every document to the first that holds them.  These pairs hold every passage
+that any earlier document has.  Each pair is aligned with patience diff; aligned
+blocks of enough text are deleted from the later document.  Where lines are left, a suffix automaton finds the
 blocks that moved or repeat, which one alignment cannot hold.
 """
 
@@ -155,6 +156,24 @@ def aligned_blocks(earlier: list[dict], later: list[dict], least_chars: int) ->
     return found
 
 
+def short_blocks(lines: list[dict], least_chars: int) -> set[int]:
+    """Hashes of the shortest blocks of ``least_chars`` characters that begin or end at each line.
+
+    Every line of a longer block lies in one of them that is within the block.
+    """
+    found = set()
+    for order in (1, -1):
+        rows = lines[::order]
+        for i in range(len(rows)):
+            k, chars = i, 0
+            while chars < least_chars and k < len(rows) and rows[k]["place"] == rows[i]["place"] + order * (k - i):
+                chars += rows[k]["chars"]
+                k += 1
+            if chars >= least_chars:
+                found.add(hash(tuple(x["line"] for x in rows[i:k][::order])))
+    return found
+
+
 def line_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, place, number, line, chars) of every line with text.
 
@@ -176,11 +195,21 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     space at their ends.  Repetition inside one document is left alone.
     """
     lines = store(line_rows(docs, id_col, text_col), "lines")
-    first = lines.groupBy("line").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner <> last").drop("last")
-    repeated = store(lines.join(first, "line"), "repeated-lines")
+    shared = lines.groupBy("line").agg((F.min("id") != F.max("id")).alias("shared")).where("shared").drop("shared")
+    repeated = store(lines.join(store(shared, "shared-lines"), "line"), "repeated-lines")
     sequences = repeated.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("place", "line", "chars"))).alias("lines"))
     sequences = store(sequences, "sequences")
-    pairs = repeated.where("id <> owner").select("id", "owner").distinct()
+    id_type = lines.schema["id"].dataType.simpleString()
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for k in range(len(b)):
+                found = pa.array(short_blocks(b.column(1)[k].as_py(), least_chars), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.repeat(b.column(0)[k], len(found)), found], names=["id", "passage"])
+
+    held = store(sequences.select("id", "lines").mapInArrow(passages, f"id {id_type}, passage long"), "passages")
+    owners = held.groupBy("passage").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner <> last").drop("last")
+    pairs = held.join(store(owners, "owners"), "passage").where("id <> owner").select("id", "owner").distinct()
     both = pairs.join(sequences.withColumnsRenamed({"id": "owner", "lines": "earlier"}), "owner").join(sequences, "id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +221,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 places += found
             yield pa.RecordBatch.from_arrays([pa.array(ids, b.column(0).type), pa.array(places, pa.int32())], names=["id", "place"])
 
-    aligned = both.select("id", "earlier", "lines").mapInArrow(run, f"id {lines.schema['id'].dataType.simpleString()}, place int")
+    aligned = both.select("id", "earlier", "lines").mapInArrow(run, f"id {id_type}, place int")
     return aligned.distinct().join(repeated.select("id", "place", "number", "line"), ["id", "place"]).drop("place")
 
 

@@ -146,6 +146,22 @@ def test_moved_and_repeated_passages_leave_the_later_document(spark):
     assert found == {1: rows[0][1], 2: "two\nother\nlast", 3: "three\nagain\nfinal"}
 
 
+def test_passages_of_any_earlier_document_go(spark):
+    draw = random.Random(12)
+    lines = ["x" * n + str(i) for i, n in enumerate((3, 9, 9, 20, 28, 35, 62))]
+    # Line a first occurs in document 0 and b in 1; document 3 has both from 2.
+    docs = [["a" * 40, "1"], ["b" * 40, "2"], ["a" * 40, "b" * 40, "3"], ["a" * 40, "b" * 40, "4"]]
+    docs += [[draw.choice(lines) for _ in range(draw.randrange(1, 9))] for _ in range(120)]
+    rows = [(i, "\n".join(d)) for i, d in enumerate(docs)]
+    found = {r.doc_id: r.text for r in line_overlaps.remove_lines(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()}
+    seen = set()
+    for i, d in enumerate(docs):
+        blocks = {(j, k): tuple(d[j:k]) for j in range(len(d)) for k in range(j + 1, len(d) + 1) if sum(map(len, d[j:k])) >= 60}
+        gone = {x for (j, k), b in blocks.items() if b in seen for x in range(j, k)}
+        assert found[i] == "\n".join(x for k, x in enumerate(d) if k not in gone), i
+        seen |= set(blocks.values())
+
+
 def test_common_blocks_equal_brute_force():
     draw = random.Random(8)
     for _ in range(300):
@@ -206,6 +222,14 @@ def test_languages_of_held_out_texts(spark, model):
     assert {(r.lang, r.score) for r in odd} == {("und", 0.0)}
 
 
+def test_a_language_of_one_much_repeated_text_is_learned(spark, model):
+    french, english = "le chat dort sur la chaise bleue", "the cat sleeps on the blue chair number "
+    rows = [(i, french, "fr") for i in range(3000)] + [(i, english + "abcdefgh"[i % 8] * (1 + i // 8), "en") for i in range(50)]
+    learned = languages.learn(spark.createDataFrame(rows, f"{SCHEMA}, lang string"), model)
+    found = languages.predict(spark.createDataFrame([(1, "la chaise dort"), (2, "the chair sleeps")], SCHEMA), learned).collect()
+    assert {r.id: r.lang for r in found} == {1: "fr", 2: "en"}
+
+
 def test_likelihood_prefers_the_corpus_order_of_words(spark):
     draw = random.Random(5)
     cycle = [f"v{i}" for i in range(20)]
