@@ -241,6 +241,40 @@ def test_likelihood_prefers_the_corpus_order_of_words(spark):
     assert found[900].log_likelihood == 0 and found[900].mean_log_likelihood is None
 
 
+def test_likelihoods_equal_a_sum_over_words(spark):
+    draw = random.Random(13)
+    words = [f"w{i}" for i in range(300)]
+    texts = [" ".join(draw.choices(words, [1 / (i + 1) for i in range(300)], k=draw.randrange(1, 60))) for _ in range(200)]
+    rows = [*enumerate(texts), *ODD]
+    numbers = likelihood.classed(spark.createDataFrame(rows, "id long, text string"))
+    weights = likelihood.fit(numbers)
+    found = {r.id: r for r in likelihood.apply(numbers, weights).collect()}
+    names = {r.id: list(r.words) for r in numbers.collect()}
+    counts = Counter(w for _, t in rows for w in (t or "").split())
+    class_of = {w: c for i, t in rows for w, c in zip((t or "").split(), names[i])}
+    sizes = Counter()
+    for w, n in counts.items():
+        sizes[class_of[w]] += n
+    inner, bias, outer, prior = weights
+    for i in range(0, 200, 20):
+        padded, total = [likelihood.EDGE] * 2 + names[i] + [likelihood.EDGE] * 2, 0
+        for k, w in enumerate(texts[i].split(), 2):
+            out = np.tanh(bias + sum(inner[n][padded[k + o]] for n, o in enumerate(likelihood.OFFSETS))) @ outer + prior
+            total += out[padded[k]] - np.log(np.exp(out).sum()) + np.log(counts[w] / sizes[padded[k]])
+        assert abs(found[i].log_likelihood - total) < 0.02 * abs(total) + 0.1
+
+
+def test_likelihoods_do_not_depend_on_the_split_and_tell_nonsense_from_rare_words(spark):
+    draw = random.Random(14)
+    rare = [f"rare{i}" for i in range(400)]
+    rows = [(i, prose(draw, 30, 50) + " " + " ".join(draw.sample(rare, 10))) for i in range(400)]
+    rows += [(1000 + i, " ".join(draw.sample(rare, 20))) for i in range(20)] + [(2000 + i, " ".join(f"zq{i}x{k}" for k in range(20))) for i in range(20)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    one, other = ({r.id: r.log_likelihood for r in likelihood.score(t).collect()} for t in (table.coalesce(1), table.orderBy(F.rand(1)).repartition(5)))
+    assert max(abs(one[i] - other[i]) for i in one) < 0.01
+    assert min(one[1000 + i] for i in range(20)) > max(one[2000 + i] for i in range(20)) + 10
+
+
 def test_quality_statistics_and_verdicts(spark):
     draw = random.Random(6)
     rows = [(i, prose(draw, 100, 20)) for i in range(60)] + [(100 + i, prose(draw, 100, 20).replace(" ", "### ")) for i in range(20)]
