@@ -1,15 +1,17 @@
 """Licence of every file: its own notices, else that of the nearest directory above.
 
-An SPDX line names the licence.  Next, whole files are searched for the phrases
-of full licence texts and standard headers, wherever they stand in a file.
-Last, lines that mention a licence are compared with short notices as sparse
-term vectors, weighted by how rare a term is among all such lines.  Files named
-LICENSE, LICENCE or COPYING speak for their directory and those below it.
-Everything is DataFrame functions.
+A file is cut into the passages that may hold a notice: comments, paragraphs and
+lines, and the whole text of files named LICENSE, LICENCE or COPYING.  Each
+passage is compared with full licence texts, standard headers, short notices and
+the SPDX tag as sparse term vectors (TF-IDF, cosine).  The weights come from the
+templates alone, so that a file's licence never depends on the files beside it.
+Licence files also speak for their directory and those below it.  Everything is
+DataFrame functions.
 """
 
 from __future__ import annotations
 
+import math
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -53,95 +55,89 @@ HEADERS = [
                 " was not distributed with this file, You can obtain one at"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file"),
 ]
-SPDX = r"SPDX-License-Identifier:[ \t]*([\w.+()-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[\w.+()-]+)*)"
-# Every full text and header holds one of these words.
-CLAUSE = r"(?i)licen[cs]e|redistribution|permission"
-# Words of a phrase.
-PHRASE = 3
+# The tag that names a licence, and what it names.
+TAG = "SPDX-License-Identifier:"
+SPDX = TAG + r"[ \t]*([\w.+()-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[\w.+()-]+)*)"
+# Every template holds one of these words.
+CLAUSE = r"(?i)licen[cs]e|redistribution|permission|CC BY"
 NOTICE = r"(?i)licen[cs]e"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying)([.-].*)?$"
+# Ends of block comments; runs of lines that are comments; lines without words.
+DELIMITER = r"""/\*|\*/|<!--|-->|\"\"\"|'''"""
+COMMENT_LINES = r"(?m)(?:^[ \t]*+(?:#|//|--|;|%)[^\n]*+\n?)++"
+BLANK_LINE = r"\n[ \t]*+[#/*;%-]*+[ \t\r]*+(?=\n|\z)"
+# Names and years of owners differ from file to file.
+OWNER = r"(?mi)^[^\w\n]*+copyright\b[^\n]*+"
 SIMILARITY = 0.7
 
 
 def terms(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^a-z0-9.]+|\.(?=\s|$)"), lambda x: x != "")
+    """Lower-case words and version numbers, without lines that name an owner and without what an SPDX tag names."""
+    wording = F.regexp_replace(F.regexp_replace(text, OWNER, ""), SPDX, TAG)
+    return F.filter(F.split(F.lower(wording), r"[^a-z0-9.]+|\.(?=\s|$)"), lambda x: x != "")
 
 
-def phrases(text: Column) -> Column:
-    """Hashes of all runs of PHRASE terms, each once."""
-    words = terms(text)
-    runs = F.arrays_zip(*(F.slice(words, k + 1, F.greatest(F.size(words) - PHRASE + 1, F.lit(0))).alias(f"w{k}") for k in range(PHRASE)))
-    return F.array_distinct(F.transform(runs, lambda x: F.xxhash64(x)))
+def passages(path: Column, text: Column) -> Column:
+    """The parts of a file that may hold a notice, each once."""
+    whole = F.when(F.element_at(F.split(path, "/"), -1).rlike(LICENCE_FILE), F.array(text)).otherwise(F.array().cast("array<string>"))
+    parts = F.concat(whole, F.split(text, DELIMITER), F.regexp_extract_all(text, F.lit(COMMENT_LINES), F.lit(0)),
+                     F.split(text, BLANK_LINE), F.split(text, "\n"))
+    return F.array_distinct(F.filter(parts, lambda x: x.rlike(CLAUSE)))
 
 
-def full_texts(spark: SparkSession) -> DataFrame:
-    """(licence, template, text) of the stored licence texts and the standard headers."""
+def templates() -> list[tuple[str, str]]:
+    """(licence, text) of the stored licence texts, standard headers and short notices; the SPDX tag has no licence of its own."""
     stored = resources.files(__package__) / "licence_texts"
     texts = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in stored.iterdir() if f.name.endswith(".txt")]
     # The Affero licence is version 3 of the general one under its own name, but for one section.
     general = " ".join(dict(texts)["GPL-3.0"].split())
     for name in ("General Public License", "GENERAL PUBLIC LICENSE"):
         general = general.replace(f"GNU {name}", f"GNU Affero {name}")
-    rows = sorted(texts + HEADERS + [("AGPL-3.0", general)])
-    return spark.createDataFrame([(x, k, text) for k, (x, text) in enumerate(rows)], "licence string, template int, text string")
+    return [("", TAG), *sorted([*texts, *HEADERS, *TEMPLATES, ("AGPL-3.0", general)])]
 
 
-def passages(files: DataFrame) -> DataFrame:
-    """(path, licence, similarity): the full text or header of which each (path, text) file holds most phrases.
-
-    similarity is the share of the template's phrases; what else the file holds doesn't matter.
-    """
-    templates = full_texts(files.sparkSession).select("licence", "template", phrases(F.col("text")).alias("phrases"))
-    wanted = templates.select("licence", "template", F.size("phrases").alias("size"), F.explode("phrases").alias("phrase"))
-    held = files.where(F.col("text").rlike(CLAUSE)).select("path", F.explode(phrases(F.col("text"))).alias("phrase"))
-    shared = held.join(F.broadcast(wanted), "phrase").distinct().groupBy("path", "licence", "template", "size").count()
-    share = F.col("count") / F.col("size")
-    # A text that contains another one, as the BSD conditions do, counts for more if it is there as a whole.
-    order = F.struct((-share * F.col("count")).alias("s"), "licence", share.alias("similarity"))
-    best = shared.where(share >= SIMILARITY).groupBy("path").agg(F.min(order).alias("best"))
-    return best.select("path", "best.licence", "best.similarity")
+def template_vectors(spark: SparkSession, texts: list[tuple[str, str]]) -> DataFrame:
+    """(term, weight, t0, t1, ...): how rare each term is among the templates, and its part in the unit vector of each."""
+    rows = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(texts)], "template int, text string")
+    counts = rows.select("template", F.explode(terms(F.col("text"))).alias("term")).groupBy("template", "term").count()
+    weights = counts.groupBy("term").agg((1 + F.ln((1 + len(texts)) / (1 + F.count("*")))).alias("weight"))
+    parts = counts.join(weights, "term").select("template", "term", "weight", (damped(F.col("count")) * F.col("weight")).alias("y"))
+    lengths = parts.groupBy("template").agg(F.sqrt(F.sum(F.col("y") ** 2)).alias("length"))
+    unit = parts.join(lengths, "template")
+    columns = [F.sum(F.when(F.col("template") == k, F.col("y") / F.col("length"))).alias(f"t{k}") for k in range(len(texts))]
+    return unit.groupBy("term", "weight").agg(*columns)
 
 
-def named(files: DataFrame) -> DataFrame:
-    """(path, licence, similarity) of the files with an SPDX line."""
-    found = files.select("path", F.regexp_extract("text", SPDX, 1).alias("licence")).where("licence <> ''")
-    return found.groupBy("path").agg(F.min("licence").alias("licence")).withColumn("similarity", F.lit(1.0))
+def damped(count: Column) -> Column:
+    """The tenth repeat of a word says less than the first."""
+    return 1 + F.ln(count)
 
 
 def own_licences(files: DataFrame) -> DataFrame:
-    """(path, licence, similarity) by the surest sign in each file: SPDX line, full text or header, short notice."""
-    signs = [x(files).select("path", F.struct(F.lit(k).alias("k"), "licence", "similarity").alias("sign"))
-             for k, x in enumerate((named, passages, notices))]
-    best = signs[0].union(signs[1]).union(signs[2]).groupBy("path").agg(F.min("sign").alias("sign"))
-    return best.select("path", "sign.licence", "sign.similarity")
-
-
-def notices(files: DataFrame) -> DataFrame:
-    """(path, licence, similarity): the closest short notice of each (path, text) file, if close enough; ties by name."""
-    spark = files.sparkSession
-    lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(NOTICE))
-    found = files.where(F.col("text").rlike(NOTICE)).select("path", F.explode(lines).alias("line"))
-    found = store(found.distinct(), "notices")
-    # Equal lines of many files are weighed once.
-    distinct = found.groupBy("line").agg(F.count("*").alias("files"))
-    words = distinct.select("line", "files", F.explode(terms(F.col("line"))).alias("term"))
-    templates = spark.createDataFrame(TEMPLATES, "licence string, notice string")
-    wanted = templates.select("licence", "notice", F.explode(terms(F.col("notice"))).alias("term")).groupBy("licence", "notice", "term").count()
-    spread = words.distinct().groupBy("term").agg(F.sum("files").alias("files"))
-    total = distinct.agg(F.sum("files").alias("total"))
-    rarity = spread.join(F.broadcast(total)).select("term", (1 + F.ln((1 + F.col("total")) / (1 + F.col("files")))).alias("weight"))
-    rarest = 1 + F.ln(1.0 + F.col("total"))
-    vectors = words.groupBy("line", "term").count().join(rarity, "term").select("line", "term", (F.col("count") * F.col("weight")).alias("x"))
-    patterns = wanted.join(rarity, "term", "left").join(F.broadcast(total)).select(
-        "licence", "notice", "term", (F.col("count") * F.coalesce("weight", rarest)).alias("y"))
-    sizes = vectors.groupBy("line").agg(F.sqrt(F.sum(F.col("x") ** 2)).alias("line_size"))
-    lengths = patterns.groupBy("notice").agg(F.sqrt(F.sum(F.col("y") ** 2)).alias("licence_size"))
-    products = vectors.join(F.broadcast(patterns), "term").groupBy("line", "licence", "notice").agg(F.sum(F.col("x") * F.col("y")).alias("product"))
-    cosine = F.col("product") / (F.col("line_size") * F.col("licence_size"))
-    near = products.join(sizes, "line").join(F.broadcast(lengths), "notice").select("line", "licence", cosine.alias("similarity"))
-    best = near.where(F.col("similarity") >= SIMILARITY).groupBy("line").agg(F.min(F.struct((-F.col("similarity")).alias("s"), "licence")).alias("best"))
-    own = found.join(best, "line").groupBy("path").agg(F.min("best").alias("best"))
-    return own.select("path", F.col("best.licence").alias("licence"), (-F.col("best.s")).alias("similarity"))
+    """(path, licence, similarity) of the (path, text) files with a passage close enough to a template.
+
+    What an SPDX tag names counts first, then the longest passage, then the closest, then the first name.
+    """
+    texts = templates()
+    vectors = template_vectors(files.sparkSession, texts)
+    found = files.where(F.col("text").rlike(CLAUSE)).select("path", F.explode(passages(F.col("path"), F.col("text"))).alias("passage")).distinct()
+    key = ["path", "id", "named"]
+    words = found.select("path", F.xxhash64("passage").alias("id"), F.regexp_extract("passage", SPDX, 1).alias("named"),
+                         F.explode(terms(F.col("passage"))).alias("term")).groupBy(*key, "term").count()
+    # A word that no template holds weighs as much as the rarest could.
+    x = damped(F.col("count")) * F.coalesce("weight", F.lit(1 + math.log(1 + len(texts))))
+    parts = words.join(F.broadcast(vectors), "term", "left").withColumn("x", x)
+    products = parts.groupBy(*key).agg(F.sum("count").alias("words"), F.sqrt(F.sum(F.col("x") ** 2)).alias("length"),
+                                       *(F.sum(F.col("x") * F.col(f"t{k}")).alias(f"t{k}") for k in range(len(texts))))
+    cosines = F.array(*(F.struct((F.coalesce(f"t{k}", F.lit(0.0)) / F.col("length")).alias("similarity"), F.lit(-k).alias("k"))
+                        for k in range(len(texts))))
+    names = F.array(*(F.lit(name) for name, _ in texts))
+    near = products.select("path", "named", "words", F.array_max(cosines).alias("best")).where(F.col("best.similarity") >= SIMILARITY)
+    tagged = F.col("best.k") == 0
+    licence = F.when(tagged, F.col("named")).otherwise(F.element_at(names, 1 - F.col("best.k")))
+    order = F.struct((~tagged).alias("t"), (-F.col("words")).alias("w"), (-F.col("best.similarity")).alias("s"), licence.alias("licence"))
+    best = near.where(licence != "").groupBy("path").agg(F.min(order).alias("best"))
+    return best.select("path", "best.licence", (-F.col("best.s")).alias("similarity"))
 
 
 def licences(table: DataFrame, path_col: str = "path", text_col: str = "text") -> DataFrame:

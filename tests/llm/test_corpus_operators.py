@@ -340,7 +340,7 @@ def test_licences_come_from_notices_or_the_nearest_directory(spark):
 
 
 def test_licences_by_full_texts_headers_and_spdx_lines(spark):
-    full = {r.licence: r.text for r in licences.full_texts(spark).where("length(text) > 600").collect()}
+    full = {name: text for name, text in licences.templates() if len(text) > 600}
     gpl = """# tool.py - does things
 # This program is free software; you can redistribute it and/or modify
 # it under the terms of the GNU General Public License as published by
