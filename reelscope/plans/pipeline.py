@@ -9,15 +9,18 @@ they wrote, read back from storage.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.operators import analyses as A
+from reelscope.operators import repair
 from reelscope.plans import queries
+from reelscope.session import new_folder, store
 from reelscope.sources.catalog import build_catalog, current_catalog, synced_catalog
-from reelscope.sources.tables import catalog_schema, read_table, result_schema
+from reelscope.sources.tables import append_run, catalog_schema, read_table, result_schema
 
 VIDEO_TABLES = {
     "sentiment": "brand_sentiment_results",
@@ -101,3 +104,18 @@ def write_brand_directory(spark: SparkSession, root: str, tables: str) -> DataFr
     path = table(tables, "brand_directory")
     queries.brand_directory(spark, root).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def repair_result_payloads(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Sort all stored documents into sound ones (table ``sound_payloads``) and the rest (``quarantined_payloads``).
+
+    The tables are written to the folder ``target``, by default a new one in the
+    work folder; stored results stay as they are.  Returns every row with its status.
+    """
+    target = target or new_folder(spark, "payloads")
+    tables = queries.Tables(spark, root)
+    parts = [repair.repaired_payloads(tables[name], name) for name in repair.TABLES]
+    rows = store(functools.reduce(DataFrame.unionByName, parts), "repairs")
+    append_run(rows.where("status IN ('clean', 'repaired')").drop("violations"), f"{target}/sound_payloads")
+    append_run(rows.where("status = 'quarantined'"), f"{target}/quarantined_payloads")
+    return rows
