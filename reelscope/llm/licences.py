@@ -122,8 +122,10 @@ def own_licences(files: DataFrame) -> DataFrame:
     vectors = template_vectors(files.sparkSession, texts)
     found = files.where(F.col("text").rlike(CLAUSE)).select("path", F.explode(passages(F.col("path"), F.col("text"))).alias("passage")).distinct()
     key = ["path", "id", "named"]
-    words = found.select("path", F.xxhash64("passage").alias("id"), F.regexp_extract("passage", SPDX, 1).alias("named"),
-                         F.explode(terms(F.col("passage"))).alias("term")).groupBy(*key, "term").count()
+    # First each passage by itself: next to explode, its hash would be taken once a word.
+    split = found.select("path", F.xxhash64("passage").alias("id"), F.regexp_extract("passage", SPDX, 1).alias("named"),
+                         terms(F.col("passage")).alias("terms"))
+    words = split.select(*key, F.explode("terms").alias("term")).groupBy(*key, "term").count()
     # A word that no template holds weighs as much as the rarest could.
     x = damped(F.col("count")) * F.coalesce("weight", F.lit(1 + math.log(1 + len(texts))))
     parts = words.join(F.broadcast(vectors), "term", "left").withColumn("x", x)

@@ -356,3 +356,17 @@ import os"""
     assert [found[f"s/{x}"] for x in ("a.c", "b.py", "c.md", "d.md", "e.c", "f.md")] == [
         "MIT", "GPL-2.0", "MIT", "GPL-1.0-or-later", "BSD-2-Clause", "Apache-2.0"]
     assert found["MIT/own/x.py"] is None and found["MIT/own/LICENSE"] is None and found["MIT/y.py"] == "MIT"
+
+
+def test_licences_inside_longer_files_and_odd_rows(spark):
+    full = {name: text for name, text in licences.templates() if len(text) > 600}
+    prose = "They walked along the river until the light was gone. " * 40
+    rows = [("readme.md", f"# Tool\n\n{prose}\n\n## License\n\nMIT License\n"), ("x.html", f"<!-- {full['ISC']} -->\n<p>{prose}</p>"),
+            ("long.txt", prose * 200 + "\nReleased under the MIT License.\n" + prose * 200), ("p.txt", f"He asked permission. {prose}"),
+            ("m.txt", "He studied at MIT and lost his driving license"), ("o.c", "// SPDX-License-Identifier: MIT OR Apache-2.0\nint x;"),
+            ("t.c", "// SPDX-License-Identifier:\nint x;"), ("e.txt", ""), ("n.txt", None), ("n.txt", None)]
+    table = spark.createDataFrame([(*r, 1, "x") for r in rows], "path string, text string, licence int, term string")
+    found = {r.path: r.licence for r in licences.licences(table).collect()}
+    assert found == {"readme.md": "MIT", "x.html": "ISC", "long.txt": "MIT", "p.txt": None, "m.txt": None, "o.c": "MIT OR Apache-2.0",
+                     "t.c": None, "e.txt": None, "n.txt": None}
+    assert licences.licences(table.limit(0)).count() == 0
