@@ -283,14 +283,9 @@ def transcript_keyword_hits(spark, root, term: str = "sponsored"):
     for m in ("audio", "video"):
         u = views.usable_transcripts(Tables(spark, root)[f"{m}_transcriptions"], f"{m}_transcriptions") \
             .where(F.col("text").isNotNull()).select(F.lit(m).alias("media"), "file_path", "text", "transcribed_at")
-        ascii_only = F.col("text").rlike(r"^[\x00-\x7F]*$")
-        a = u.where(ascii_only).withColumn("norm", F.lower("text"))
-        b = u.where(~ascii_only).withColumn("norm", nfc_lower(F.col("text")))
-        parts += [a, b]
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    return allp.withColumn("hits", count_occurrences(F.col("norm"), needle)).where(F.col("hits") >= 1) \
+        other = F.when(~F.col("text").rlike(r"^[\x00-\x7F]*$"), F.col("text"))
+        parts.append(u.withColumn("norm", F.coalesce(nfc_lower(other), F.lower("text"))))
+    return parts[0].unionByName(parts[1]).withColumn("hits", count_occurrences(F.col("norm"), needle)).where(F.col("hits") >= 1) \
         .select("media", "file_path", "hits", "transcribed_at")
 
 
