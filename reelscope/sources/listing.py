@@ -21,7 +21,8 @@ from reelscope.session import store
 FOLDERS_PER_TASK = 100
 
 
-def _opened(root: str) -> tuple[fs.FileSystem, str]:
+def opened(root: str) -> tuple[fs.FileSystem, str]:
+    """The store that a path or URI belongs to, and the path inside it."""
     if root.startswith("file:"):
         root = "/" + root.removeprefix("file:").lstrip("/")
     return fs.FileSystem.from_uri(root)
@@ -31,7 +32,7 @@ def _entries(folders: DataFrame, root: str) -> DataFrame:
     """(path, folder, size, modified) of everything directly in the given folders; paths are relative to root."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _opened(root)
+        system, base = opened(root)
         base = base.rstrip("/")
         for batch in batches:
             for folder in batch.column(0).to_pylist():

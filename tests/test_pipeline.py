@@ -8,7 +8,7 @@ import wave
 import pytest
 from pyspark.sql import functions as F
 
-from reelscope.functions.text import brand_key, encode_path
+from reelscope.functions.text import brand_key, encode_path, storable_name
 from reelscope.operators import analyses as A
 from reelscope.operators import prepare
 from reelscope.plans import pipeline as P
@@ -138,6 +138,13 @@ def test_wav_probe_and_split_round_trip(spark, tmp_path):
     assert frames == 30 * rate  # the chunks rejoin to the whole file
 
 
+def test_storable_names_are_short_and_distinct():
+    long = [f"{'é' * 150}{k}_chunk_001.mp4" for k in range(2)]
+    short = [storable_name(x) for x in [*long, "ü.mp4"]]
+    assert len(set(short)) == 3 and short[2] == "ü.mp4"
+    assert all(len(x.encode()) <= 255 for x in short) and short[0].endswith("_chunk_001.mp4")
+
+
 def test_eligibility_reasons(spark):
     p = probes(spark, [("a/x.mov", 10, 60.0, "aac", None), ("a/y.mp3", 800 * MIB, 9000.0, "mp3", None),
                        ("a/z.mp4", 10, 60.0, "pcm_s16le", None)])
