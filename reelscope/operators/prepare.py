@@ -15,6 +15,7 @@ ffmpeg when they are installed on the executors.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import shutil
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelscope.functions.text import file_ext, file_name, file_stem
+from reelscope.functions.text import file_ext, file_name, file_stem, storable_name
 
 # Model input limits in bytes: completion takes files up to 100 MiB,
 # transcription up to 700 MiB.  Chunks aim 5% under the completion limit.
@@ -188,8 +189,9 @@ class FfmpegTool:
         return dest
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def local_path(path: str) -> str:
+    """A path on this machine, without the scheme of its URI."""
+    return "/" + path[len("file:"):].lstrip("/") if path.startswith("file:") else path
 
 
 PROBED = T.StructType([
@@ -212,7 +214,7 @@ def probe_media(files: DataFrame, tool, path_col: str = "file_path", size_col: s
             rows = []
             for path, size in zip(b["file_path"], b["file_size_bytes"]):
                 try:
-                    d, c = tool.probe(_local(path))
+                    d, c = tool.probe(local_path(path))
                     rows.append((path, size, d, c, None))
                 except Exception as e:  # one file's failure is data
                     rows.append((path, size, None, None, f"{type(e).__name__}: {e}"))
@@ -231,8 +233,9 @@ SPLIT = T.StructType([
 def split_media(plan: DataFrame, out_dir: str, tool, limit: int = COMPLETION_LIMIT) -> DataFrame:
     """Cut every planned file into its chunks without re-encoding and list
     each chunk with its real size (``oversize`` when it still exceeds the
-    limit).  Each source gets its own output folder, so old chunks are never
-    picked up; a failing source yields one error row."""
+    limit).  Each source gets its own output folder, named after its whole
+    path, so files of one name in several folders don't mix; a failing source
+    yields one error row.  Names too long for a file system are shortened."""
     grouped = plan.where(F.col("status") == "chunk").groupBy("file_path").agg(
         F.sort_array(F.collect_list(F.struct("chunk_index", "start_s", "end_s", "chunk_name"))).alias("segs"))
 
@@ -240,10 +243,10 @@ def split_media(plan: DataFrame, out_dir: str, tool, limit: int = COMPLETION_LIM
         for b in batches:
             rows = []
             for path, segs in zip(b["file_path"], b["segs"]):
-                dest = os.path.join(_local(out_dir), file_stem_py(os.path.basename(path)))
+                dest = own_folder(out_dir, path)
                 try:
                     os.makedirs(dest, exist_ok=True)
-                    made = tool.split(_local(path), [(s["start_s"], s["end_s"], s["chunk_name"]) for s in segs], dest)
+                    made = tool.split(local_path(path), [(s["start_s"], s["end_s"], storable_name(s["chunk_name"])) for s in segs], dest)
                     for s, (f, size) in zip(segs, made):
                         rows.append((path, int(s["chunk_index"]), f, int(size), size > limit, None))
                 except Exception as e:
@@ -257,6 +260,12 @@ def file_stem_py(name: str) -> str:
     return name.rsplit(".", 1)[0] if "." in name else name
 
 
+def own_folder(out_dir: str, path: str) -> str:
+    """Folder for what is made from one file: files of one name in several folders get different ones."""
+    stem, source = file_stem_py(os.path.basename(path)), hashlib.sha256(path.encode("utf-8")).hexdigest()[:16]
+    return os.path.join(local_path(out_dir), storable_name(f"{stem}-{source}"))
+
+
 NORMALIZED = T.StructType([
     T.StructField("file_path", T.StringType()), T.StructField("output_file", T.StringType()),
     T.StructField("action", T.StringType()), T.StructField("error", T.StringType()),
@@ -278,8 +287,8 @@ def normalize_audio(probes: DataFrame, out_dir: str, tool, codec: str = "opus")
                     rows.append((path, path, "kept", None))
                     continue
                 try:
-                    os.makedirs(_local(out_dir), exist_ok=True)
-                    rows.append((path, tool.normalize(_local(path), _local(out_dir), codec), "encoded", None))
+                    os.makedirs(local_path(out_dir), exist_ok=True)
+                    rows.append((path, tool.normalize(local_path(path), local_path(out_dir), codec), "encoded", None))
                 except Exception as e:
                     rows.append((path, None, "failed", f"{type(e).__name__}: {e}"))
             yield pd.DataFrame(rows, columns=NORMALIZED.fieldNames())

@@ -138,6 +138,24 @@ def test_wav_probe_and_split_round_trip(spark, tmp_path):
     assert frames == 30 * rate  # the chunks rejoin to the whole file
 
 
+def test_long_names_in_several_folders_are_split(spark, tmp_path):
+    name, rate = "n" * 248 + ".wav", 1000
+    for folder, seconds in (("a", 30), ("b", 20)):
+        (tmp_path / folder).mkdir()
+        with wave.open(str(tmp_path / folder / name), "wb") as w:
+            w.setnchannels(1)
+            w.setsampwidth(1)
+            w.setframerate(rate)
+            w.writeframes(b"\x01" * rate * seconds)
+    files = spark.createDataFrame([(f"file:{tmp_path}/{folder}/{name}", 30_000) for folder in "ab"], "file_path string, file_size_bytes long")
+    out = prepare.prepare_media_uploads(files, str(tmp_path / "out"), prepare.WavTool(), 12_000).collect()
+    assert all(r.error is None for r in out)
+    assert len({r.chunk_file for r in out}) == len(out)
+    for folder, seconds in (("a", 30), ("b", 20)):
+        sizes = [r.size_bytes - 44 for r in out if f"/{folder}/" in r.file_path]
+        assert sum(sizes) == rate * seconds
+
+
 def test_storable_names_are_short_and_distinct():
     long = [f"{'é' * 150}{k}_chunk_001.mp4" for k in range(2)]
     short = [storable_name(x) for x in [*long, "ü.mp4"]]
