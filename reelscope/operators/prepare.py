@@ -287,8 +287,9 @@ def normalize_audio(probes: DataFrame, out_dir: str, tool, codec: str = "opus")
                     rows.append((path, path, "kept", None))
                     continue
                 try:
-                    os.makedirs(local_path(out_dir), exist_ok=True)
-                    rows.append((path, tool.normalize(local_path(path), local_path(out_dir), codec), "encoded", None))
+                    dest = own_folder(out_dir, path)
+                    os.makedirs(dest, exist_ok=True)
+                    rows.append((path, tool.normalize(local_path(path), dest, codec), "encoded", None))
                 except Exception as e:
                     rows.append((path, None, "failed", f"{type(e).__name__}: {e}"))
             yield pd.DataFrame(rows, columns=NORMALIZED.fieldNames())

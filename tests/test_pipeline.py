@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import shutil
 import wave
 
 import pytest
@@ -156,6 +157,20 @@ def test_long_names_in_several_folders_are_split(spark, tmp_path):
         assert sum(sizes) == rate * seconds
 
 
+def test_encoded_files_of_one_name_stay_apart(spark, tmp_path):
+    class Copies(prepare.WavTool):
+        def normalize(self, path, out_dir, codec="opus"):
+            return shutil.copy(path, out_dir)
+
+    for folder in "ab":
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "x.mp4").write_text(folder)
+    rows = probes(spark, [(str(tmp_path / folder / "x.mp4"), 1, 1.0, "aac", None) for folder in "ab"])
+    for r in prepare.normalize_audio(rows, str(tmp_path / "out"), Copies()).collect():
+        with open(r.output_file) as f:
+            assert f.read() == os.path.basename(os.path.dirname(r.file_path))
+
+
 def test_storable_names_are_short_and_distinct():
     long = [f"{'é' * 150}{k}_chunk_001.mp4" for k in range(2)]
     short = [storable_name(x) for x in [*long, "ü.mp4"]]
