@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelscope.functions.text import file_ext, file_name, file_stem, storable_name
+from reelscope.session import store
 
 # Model input limits in bytes: completion takes files up to 100 MiB,
 # transcription up to 700 MiB.  Chunks aim 5% under the completion limit.
@@ -301,7 +302,7 @@ def prepare_media_uploads(files: DataFrame, landing_dir: str, tool, limit: int =
     """Probe every raw file, plan it, split the oversized ones into the
     landing folder and return one row per upload-ready piece: whole files
     as they are, split files as their chunks, failures with their error."""
-    probed = probe_media(files, tool)
+    probed = store(probe_media(files, tool), "probes")  # two steps read them
     plan = plan_chunks(probed, limit)
     whole = plan.where(F.col("status") != "chunk").select(
         "file_path", "chunk_index", F.when(F.col("status") == "whole", F.col("file_path")).alias("chunk_file"),
