@@ -15,7 +15,7 @@ from reelscope.operators import prepare
 from reelscope.plans import pipeline as P
 from reelscope.plans.sql_views import register_view
 from reelscope.session import new_folder
-from reelscope.sources.catalog import current_catalog, synced_catalog
+from reelscope.sources.catalog import build_catalog, current_catalog, synced_catalog
 from reelscope.sources.listing import scan_files
 from reelscope.sources.tables import (
     CHANGES, LISTING, PROBES, append_run, read_table, result_schema, table_path,
@@ -249,6 +249,14 @@ def test_interrupted_analysis_keeps_committed_answers(spark, backend, tmp_path):
     assert {r.file_path for r in again.rows.collect()} == last and again.calls == len(last)
 
 
+def test_much_work_fills_few_files(spark, backend):
+    target = new_folder(spark, "tasks-test")
+    cat = current_catalog(build_catalog(listing(spark, [(f"c/{i}.mp4", 1) for i in range(90)]), "video"), "video")
+    done = A.analyze_video(spark, "sentiment", cat, target, backend, rows_per_task=1)
+    assert done.calls == done.rows.count() == 90
+    assert len(done.rows.inputFiles()) <= A.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def test_retry_replaces_failed_transcripts_in_place(spark, backend):
     target = new_folder(spark, "retry-test") + "/video_transcriptions"
     schema = result_schema("video_transcriptions")
