@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -15,6 +16,7 @@ import corpus_pipeline
 from reelscope.llm import (
     languages, licences, likelihood, line_overlaps, near_duplicates, packing, quality, secrets, subwords, vector_duplicates,
 )
+from reelscope.llm.words import word_hashes
 
 ODD = [(900, None), (901, ""), (902, "  \n "), (903, "one"), (None, "no id"), (904, "one"), (904, "one")]
 SCHEMA = "doc_id long, text string"
@@ -370,3 +372,14 @@ def test_licences_inside_longer_files_and_odd_rows(spark):
     assert found == {"readme.md": "MIT", "x.html": "ISC", "long.txt": "MIT", "p.txt": None, "m.txt": None, "o.c": "MIT OR Apache-2.0",
                      "t.c": None, "e.txt": None, "n.txt": None}
     assert licences.licences(table.limit(0)).count() == 0
+
+
+def test_word_hashes_of_much_text_take_little_memory():
+    texts = pa.array(["some words of a text " * 1000] * 400)
+    tracemalloc.start()
+    row, word = word_hashes(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    alone = word_hashes(texts[:1])[1]
+    assert (row == np.repeat(np.arange(400), 5000)).all() and (word == np.tile(alone, 400)).all()
+    assert peak < 20 * texts.nbytes
