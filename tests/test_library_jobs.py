@@ -2,9 +2,12 @@
 
 import datetime as dt
 import json
+import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from reelscope.functions import text
 from reelscope.functions.contracts import CONTRACTS
 from reelscope.operators import history, reach, reports, status, transcript_index, validate
 from reelscope.plans import pipeline as P
@@ -149,3 +152,19 @@ def test_audio_stream_restarts_without_repeated_calls(spark, backend):
     assert stored == {"transcriptions": ["a.mp3", "b.mp3", "c.mp3", "d.mp3"], "brand_mentions": ["a.mp3", "c.mp3", "d.mp3"]}
     catalog = P.current(spark, f"{work}/t", "audio")
     assert P.transcribe(spark, "audio", catalog, f"{work}/t", backend).calls == 0 == P.mentions(spark, "audio", f"{work}/t", backend).calls
+
+
+def test_normalising_a_batch_of_long_texts_takes_little_python_memory(spark):
+    texts = pa.array(["E\u0301" * 10_000 + "\U0001f600"] * 1000)
+    tracemalloc.start()
+    out = text._nfc_lower_udf.func(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(out) == 1000 and out[999].as_py() == "\u00e9" * 10_000 + "\U0001f600"
+    assert peak < 20_000_000  # all texts at once: over 80 MB
+
+
+def test_nfc_lower_of_plain_accented_and_missing_texts(spark):
+    rows = [(0, "Plain TEXT"), (1, "CAFE\u0301 \u0130"), (2, None), (3, "")]
+    got = spark.createDataFrame(rows, "id int, t string").select("id", text.nfc_lower(F.col("t"))).collect()
+    assert dict(map(tuple, got)) == {0: "plain text", 1: "caf\u00e9 i\u0307", 2: None, 3: ""}
