@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelscope.functions import text
 from reelscope.functions.contracts import CONTRACTS
-from reelscope.operators import history, reach, reports, status, transcript_index, validate
+from reelscope.operators import analyses, history, reach, reports, status, transcript_index, validate
 from reelscope.plans import pipeline as P
 from reelscope.session import new_folder
 from reelscope.sources.tables import CHANGES, LISTING, append_run, catalog_schema, read_table, result_schema
@@ -154,6 +154,18 @@ def test_audio_stream_restarts_without_repeated_calls(spark, backend):
     assert P.transcribe(spark, "audio", catalog, f"{work}/t", backend).calls == 0 == P.mentions(spark, "audio", f"{work}/t", backend).calls
 
 
+def test_only_transcripts_without_mentions_are_decoded(spark, backend, monkeypatch):
+    seen, decode = [], status.latest_transcripts
+    monkeypatch.setattr(status, "latest_transcripts", lambda rows, table: seen.extend(r.file_path for r in rows.collect()) or decode(rows, table))
+    doc, target = {"value": {"text": "hello"}, "error": None}, new_folder(spark, "waiting") + "/video_brand_mentions"
+    append_run(results(spark, "video_brand_mentions", [("done", "{}", 0)]), target)
+    rows = results(spark, "video_transcriptions", [("done", doc, 0), ("new", doc, 0), ("new", doc, 1), (None, doc, 0), ("other", doc, 0)])
+    made = analyses.analyze_mentions(spark, "video", rows, target, backend, spark.createDataFrame([("new",), ("done",)], "file_path string"))
+    assert seen == ["new", "new"] and [r.file_path for r in made.rows.collect()] == ["new"]
+    made = analyses.analyze_mentions(spark, "video", rows, target, backend)
+    assert seen[2:] in ([None, "other"], ["other", None]) and {r.file_path for r in made.rows.collect()} == {None, "other"}
+
+
 def test_normalising_a_batch_of_long_texts_takes_little_python_memory(spark):
     texts = pa.array(["E\u0301" * 10_000 + "\U0001f600"] * 1000)
     tracemalloc.start()
