@@ -226,6 +226,21 @@ def test_analysis_stream_restarts_without_repeated_calls(spark, backend):
         assert sorted(r.file_path for r in rows) == ["c/a.mp4", "c/b.mp4", "c/m.mp4", "c/n.mp4"]
 
 
+def test_analysis_stream_drops_copies_once(spark, backend, monkeypatch):
+    work, frame, read = new_folder(spark, "read-once-test"), type(spark.range(0)), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for b in batches:
+            read.add(b.num_rows)
+            yield b
+
+    distinct = frame.dropDuplicates
+    monkeypatch.setattr(frame, "dropDuplicates", lambda df, *args: distinct(df, *args).mapInArrow(count, df.schema) if df.isStreaming else distinct(df, *args))
+    changes(spark, [(i, f"c/{i}.mp4", 3, "INSERT", False) for i in range(5)]).write.parquet(f"{work}/feed")
+    S.stream_video_analyses(spark, listing(spark, [("c/a.mp4", 1)]), f"{work}/feed", f"{work}/t", f"{work}/cp", ROOT, backend)
+    assert read.value == 5
+
+
 def test_interrupted_analysis_keeps_committed_answers(spark, backend, tmp_path):
     tables, limit = new_folder(spark, "slices-test"), tmp_path / "limit"
     limit.write_text("")
