@@ -154,6 +154,23 @@ def test_audio_stream_restarts_without_repeated_calls(spark, backend):
     assert P.transcribe(spark, "audio", catalog, f"{work}/t", backend).calls == 0 == P.mentions(spark, "audio", f"{work}/t", backend).calls
 
 
+def test_transcript_stream_drops_copies_once(spark, backend, monkeypatch):
+    work, frame, read = new_folder(spark, "read-once"), type(spark.range(0)), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for b in batches:
+            read.add(b.num_rows)
+            yield b
+
+    distinct = frame.dropDuplicates
+    monkeypatch.setattr(frame, "dropDuplicates", lambda df, *args: distinct(df, *args).mapInArrow(count, df.schema) if df.isStreaming else distinct(df, *args))
+    rows = [(i, "video", f"{i}.mp4", 1, T0, None, "INSERT", False, T0) for i in range(5)]
+    spark.createDataFrame(rows, CHANGES).write.parquet(f"{work}/feed")
+    S.stream_transcripts_mentions(spark, "video", spark.createDataFrame([], LISTING), f"{work}/feed", f"{work}/t", f"{work}/cp", "u/", backend)
+    assert read.value == 5
+    assert read_table(spark, f"{work}/t/video_brand_mentions").count() == 5
+
+
 def test_only_transcripts_without_mentions_are_decoded(spark, backend, monkeypatch):
     seen, decode = [], status.latest_transcripts
     monkeypatch.setattr(status, "latest_transcripts", lambda rows, table: seen.extend(r.file_path for r in rows.collect()) or decode(rows, table))
